@@ -25,7 +25,7 @@ class EnrichParams:
     gain_eps_m: float = 0.8  # smoothed rises at or below this count as 0
     max_step_m: float = 200.0  # distance steps above this count as 0 (inclusive limit)
     local_zone: str = "Europe/Paris"  # zone of the calendar date column
-    chunk_rows: int = 1_000_000  # rows per chunk of the ordered scan
+    chunk_rows: int = 20_000  # rows per chunk of the ordered scan
     max_chunks: int = 100_000  # upper bound on chunks, so per-chunk tables stay broadcastable
 
 
