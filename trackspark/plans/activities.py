@@ -16,8 +16,9 @@ from trackspark.operators.enrich import enrich_points
 from trackspark.operators.points import coerce_points
 from trackspark.operators.summary import summarize_activities
 from trackspark.params import EnrichParams
-from trackspark.schemas import ENRICHED_COLUMNS, SUMMARY_COLUMNS
+from trackspark.schemas import ENRICHED, ENRICHED_COLUMNS, SUMMARY_COLUMNS
 from trackspark.session import use_utc, work_dir
+from trackspark.sources import csv_files
 from trackspark.sources.tables import read_table
 
 
@@ -86,6 +87,27 @@ def activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_summary(spark, base_dir, reuse=False).summary
 
 
+def save_enriched(enriched: DataFrame, folder: str) -> tuple[str, str]:
+    """Write the enriched table as CSV with a header and as Parquet; returns both paths."""
+    csv_path, parquet_path = f"{folder}/enriched_csv", f"{folder}/enriched_parquet"
+    csv_files.write_csv_folder(enriched.select(ENRICHED_COLUMNS), csv_path)
+    enriched.select(ENRICHED_COLUMNS).write.mode("overwrite").parquet(parquet_path)
+    return csv_path, parquet_path
+
+
+def load_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a prebuilt enriched CSV under the fixed enriched schema (no inference)."""
+    use_utc(spark)
+    return csv_files.read_csv_folder(spark, path, ENRICHED)
+
+
+def enriched_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched points saved as CSV and Parquet, then the CSV read back with the fixed schema."""
+    built = build_summary(spark, base_dir)
+    csv_path, _ = save_enriched(built.enriched, work_dir(spark, "enriched-files"))
+    return load_enriched_csv(spark, csv_path)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over a view named
 # track_points; tests compare the Spark results with it.
 
@@ -149,3 +171,4 @@ SUMMARY_CTE = ENRICHED_CTE + """, summary AS (
 POINTS_LOAD_COERCE_SQL = f"WITH {TYPED_POINTS_CTE} SELECT * FROM typed"
 POINTS_ENRICHMENT_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
 ACTIVITY_SUMMARY_SQL = f"WITH {SUMMARY_CTE} SELECT * FROM summary"
+ENRICHED_ROUND_TRIP_SQL = POINTS_ENRICHMENT_SQL

@@ -10,16 +10,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trackspark.functions import has_gpx_extension
 from trackspark.operators.enrich import enrich_points
 from trackspark.operators.ingest import EXPORT_ORDER, as_export_lines, measure_fixes
 from trackspark.operators.summary import summarize_activities
 from trackspark.plans.activities import write_read
-from trackspark.schemas import SUMMARY_COLUMNS
+from trackspark.schemas import POINT_COLUMNS, SUMMARY_COLUMNS
 from trackspark.session import use_utc, work_dir
 from trackspark.sources import archives as arc
-from trackspark.sources import gpx
+from trackspark.sources import csv_files, gpx
 from trackspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -173,3 +174,26 @@ def athlete_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+
+def export_points_csv(points: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with the nine-column point export as one UTF-8 CSV file.
+
+    Lines follow source path and document order.
+    """
+    csv_files.write_single_csv(points, POINT_COLUMNS, path, [F.col(c).asc() for c in EXPORT_ORDER])
+
+
+def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The point export's data lines as text, numbered from 2 (the header is line 1)."""
+    schema = StructType([StructField(c, StringType()) for c in POINT_COLUMNS])
+    lines = csv_files.read_numbered_lines(spark, path, schema)
+    return lines.select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in POINT_COLUMNS])
+
+
+def points_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folder GPX documents to the point table, exported as one CSV file and read back as text."""
+    folder = work_dir(spark, "points-csv")
+    points = write_read(ingest_documents(folder_documents(spark, base_dir)), f"{folder}/points")
+    export_points_csv(points, f"{folder}/track_points.csv")
+    return read_points_csv(spark, f"{folder}/track_points.csv")
