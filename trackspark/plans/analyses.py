@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.operators import insights
+from trackspark.operators import clusters, insights
 from trackspark.plans.activities import SUMMARY_CTE, TYPED_POINTS_CTE, ENRICHED_CTE, build_summary, load_points
 from trackspark.session import work_dir
 
@@ -75,6 +75,11 @@ def untimed_activities(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.untimed(built.summary, built.enriched)
 
 
+def start_area_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """Frequented start areas: k-means centres of start positions with their activities and reach."""
+    return clusters.start_areas(clusters.assign_start_areas(build_summary(spark, base_dir).summary, k))
+
+
 # Reference SQL (DuckDB dialect) over a view named track_points.
 
 POINTS_QUALITY_REPORT_SQL = f"""WITH {TYPED_POINTS_CTE},

@@ -11,6 +11,7 @@ from trackspark.operators.routes import route_points, route_polylines
 from trackspark.operators.summary import activity_types, filter_bounds, overall_totals
 from trackspark.params import ReportParams
 from trackspark.plans.activities import SUMMARY_CTE, Built, build_summary
+from trackspark.session import work_dir
 from trackspark.sources.tables import read_table
 
 P = ReportParams()
@@ -175,6 +176,46 @@ def filtered_longest_activities(spark: SparkSession, base_dir: str) -> DataFrame
     return top.select("filter_id", *LONGEST_COLUMNS)
 
 
+# Reports the nightly refresh precomputes, by table name.
+REFRESH_REPORTS = {
+    "activity_types": activity_type_list,
+    "filter_bounds": filter_bounds_job,
+    "overall_totals": overall_totals_job,
+    "type_totals": activity_type_totals,
+    "default_kpis": default_kpis,
+    "default_start_points": default_start_points,
+    "default_longest": default_longest_activities,
+    "default_route_polylines": default_route_polylines,
+    "filter_status": selection_status,
+    "filter_rejections": filter_rejections,
+    "filter_kpis": filtered_kpis,
+    "filter_kpi_text": kpi_display_text,
+    "filter_type_counts": type_counts,
+    "filter_type_shares": type_shares,
+    "filter_distance_histogram": distance_histogram,
+    "filter_gain_histogram": gain_histogram,
+    "filter_scatter": distance_vs_gain,
+    "filter_start_points": filtered_start_points,
+    "filter_longest": filtered_longest_activities,
+}
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the summary, then write every default and per-filter report as its own table.
+
+    Returns one row per written table: its name, row count and location. The reports all
+    read the one summary table written at the start.
+    """
+    built = build_summary(spark, base_dir, reuse=False)
+    folder = work_dir(spark, "dashboard")
+    written = [("activity_summary", built.summary.count(), f"{built.folder}/summary")]
+    for name, job in REFRESH_REPORTS.items():
+        path = f"{folder}/{name}"
+        job(spark, base_dir).write.mode("overwrite").parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(written, "table string, rows long, path string")
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over views track_points and
 # filter_states; tests compare the Spark results with it.
 
