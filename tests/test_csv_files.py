@@ -55,3 +55,24 @@ def test_quoting_of_commas_and_quotes(spark):
 def test_missing_enriched_csv_is_an_error(spark):
     with pytest.raises(AnalysisException):
         activities.load_enriched_csv(spark, f"{work_dir(spark, 'test-missing')}/nothing").count()
+
+
+def test_exported_csv_feeds_enrichment(spark):
+    base = scale_dir("sf0.001")
+    folder = work_dir(spark, "test-csv-load")
+    points = gpx_jobs.ingest_documents(gpx_jobs.folder_documents(spark, base))
+    gpx_jobs.export_points_csv(points, f"{folder}/p.csv")
+    typed = activities.load_points_csv(spark, f"{folder}/p.csv")
+    assert typed.columns == ["line_no", *POINT_COLUMNS]
+    assert typed.count() == points.count()
+    assert typed.where("lat IS NULL OR distance_m IS NULL").count() == points.where("lat IS NULL OR distance_m IS NULL").count()
+
+
+def test_read_enriched_both_formats(spark):
+    base = scale_dir("sf0.001")
+    built = activities.build_summary(spark, base)
+    csv_path, parquet_path = activities.save_enriched(built.enriched, work_dir(spark, "test-enriched"))
+    a = activities.read_enriched(spark, csv_path, "csv")
+    b = activities.read_enriched(spark, parquet_path)
+    assert a.schema == b.schema or [f.name for f in a.schema] == [f.name for f in b.schema]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

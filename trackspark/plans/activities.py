@@ -11,12 +11,13 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trackspark.operators.enrich import enrich_points
 from trackspark.operators.points import coerce_points
 from trackspark.operators.summary import summarize_activities
 from trackspark.params import EnrichParams
-from trackspark.schemas import ENRICHED, ENRICHED_COLUMNS, SUMMARY_COLUMNS
+from trackspark.schemas import ENRICHED, ENRICHED_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from trackspark.session import use_utc, work_dir
 from trackspark.sources import csv_files
 from trackspark.sources.tables import read_table
@@ -101,6 +102,20 @@ def load_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.read_csv_folder(spark, path, ENRICHED)
 
 
+def read_enriched(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load an enriched table built earlier, as Parquet or as CSV with the fixed schema."""
+    if fmt == "csv":
+        return load_enriched_csv(spark, path)
+    return spark.read.parquet(path).select(ENRICHED_COLUMNS)
+
+
+def load_points_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The nine-column point export CSV, typed leniently, ``line_no`` being the line in the file."""
+    use_utc(spark)
+    schema = StructType([StructField(c, StringType()) for c in POINT_COLUMNS])
+    return coerce_points(csv_files.read_numbered_lines(spark, path, schema))
+
+
 def enriched_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched points saved as CSV and Parquet, then the CSV read back with the fixed schema."""
     built = build_summary(spark, base_dir)
