@@ -71,11 +71,11 @@ def enrich_points(points: DataFrame, work_path: str, params: EnrichParams = Enri
     keys_l, tie_l = list(keys), list(tiebreak)
     half = smoothing_half_width(params.smooth_window)
     cr = order_and_chunk(points, work_path, keys_l, tie_l, None, half + 1, max(half, 1), params, partitions)
-    out = _enrich_chunks(cr, key_column(keys_l), half, params)
+    out = _enrich_chunks(cr, key_column(keys_l), half, params, f"{work_path}/windowed")
     return out.drop(POSITION)
 
 
-def _enrich_chunks(cr: ChunkedRows, key: Column, half: int, params: EnrichParams) -> DataFrame:
+def _enrich_chunks(cr: ChunkedRows, key: Column, half: int, params: EnrichParams, path: str) -> DataFrame:
     w, run = cr.window, cr.running
     zero = F.lit(0).cast(GAIN_DECIMAL)
     rows = cr.rows.withColumn("_key", key)
@@ -101,7 +101,10 @@ def _enrich_chunks(cr: ChunkedRows, key: Column, half: int, params: EnrichParams
     rows = rows.withColumn("_start", F.last(F.when(first, start), ignorenulls=True).over(run))
     rows = rows.withColumn("_nstarts", F.sum(F.when(F.col(HOME) & first, 1).otherwise(0)).over(run))
 
-    home = rows.where(F.col(HOME))
+    # The windowed rows feed both the per-chunk carry and the output: store them once so
+    # the windows run a single time.
+    rows.where(F.col(HOME)).write.mode("overwrite").parquet(path)
+    home = cr.rows.sparkSession.read.parquet(path)
     stats = home.groupBy(WINDOW_CHUNK).agg(
         F.sum(F.when(first, 1).otherwise(0)).alias("n_starts"),
         F.max(F.when(first, F.col("_start"))).alias("last_start"),

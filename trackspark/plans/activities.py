@@ -20,7 +20,7 @@ from trackspark.params import EnrichParams
 from trackspark.schemas import ENRICHED, ENRICHED_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from trackspark.session import use_utc, work_dir
 from trackspark.sources import csv_files
-from trackspark.sources.tables import read_table
+from trackspark.sources.tables import read_table, spread
 
 
 @dataclass
@@ -36,7 +36,7 @@ class Built:
 def load_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """The point export typed leniently (``points_load_coerce``)."""
     use_utc(spark)
-    return coerce_points(read_table(spark, base_dir, "track_points"))
+    return coerce_points(spread(read_table(spark, base_dir, "track_points"), "line_no"))
 
 
 def write_read(df: DataFrame, path: str) -> DataFrame:

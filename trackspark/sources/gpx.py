@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackspark.functions import base_name, decode_utf8, has_gpx_extension, last_number, parse_number, parse_time, repair_timestamps
 from trackspark.functions.parsing import count_repairs
 from trackspark.schemas import FIX_COLUMNS, GPX_DOCUMENT
+from trackspark.sources.tables import spread
 
 # XPath selecting the speed readings: grandchildren of <extensions> whose tag contains
 # 'velocity_smooth' (the extension text is wrapped in an <e> element first).
@@ -44,25 +45,13 @@ def gpx_documents(listing: DataFrame) -> DataFrame:
     )
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Spread documents over at least the default parallelism before the CPU-heavy parse.
-
-    A listing stored in few large Parquet row groups reads as few partitions; storage
-    listings (``binaryFile``) are already split by bytes and pass through unchanged.
-    """
-    target = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < target:
-        return docs.repartition(target, "source_path")
-    return docs
-
-
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed tree after timestamp repair) and ``reason``.
 
     ``reason`` is 'encoding' for bytes that are not UTF-8, 'xml' for text that is not
     well-formed XML, and null for readable documents.
     """
-    docs = spread(docs)
+    docs = spread(docs, "source_path")
     doc = F.from_xml(repair_timestamps(F.col("text")), GPX_DOCUMENT, {"ignoreNamespace": "true", "mode": "PERMISSIVE"})
     parsed = docs.withColumn("doc", F.when(F.col("text").isNotNull(), doc))
     reason = (
