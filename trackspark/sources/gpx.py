@@ -61,23 +61,31 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def readable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
 def sensor_speed(extensions: Column) -> Column:
     """Last numeric speed reading under a point's <extensions>, or null."""
     found = F.xpath(F.concat(F.lit("<e>"), extensions, F.lit("</e>")), F.lit(SPEED_XPATH))
     return F.when(extensions.contains("velocity_smooth"), last_number(found))
 
 
+def rows_where(parsed: DataFrame, cond: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows of ``parsed`` where ``cond`` holds, parsing each document once.
+
+    Written as an inline of a zero- or one-element array rather than a filter: a filter on
+    the parsed tree would be pushed below the projection that parses, and parse again.
+    """
+    return parsed.select(F.inline(F.when(cond, F.array(F.struct(*columns)))))
+
+
 def flatten_fixes(parsed: DataFrame) -> DataFrame:
     """One row per track point of readable documents, with document-order indexes.
 
     Waypoints and route points give no rows; empty tracks and segments give none either.
     """
-    ok = readable(parsed)
-    trk = ok.select("source_path", "file_name", F.posexplode("doc.trk").alias("track_idx", "trk"))
+    # Unreadable documents explode an absent track list (no rows) instead of being filtered
+    # out: a filter on the parsed tree would be pushed below the projection and parse each
+    # document again inside the filter.
+    tracks = F.when(F.col("reason").isNull(), F.col("doc.trk"))
+    trk = parsed.select("source_path", "file_name", F.posexplode(tracks).alias("track_idx", "trk"))
     seg = trk.select(
         "source_path", "file_name", "track_idx", F.coalesce(F.col("trk.type"), F.lit("")).alias("activity_type"),
         F.posexplode("trk.trkseg").alias("segment_idx", "seg"),
@@ -96,8 +104,8 @@ def flatten_fixes(parsed: DataFrame) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Documents that cannot be read: (source_path, file_name, length, reason)."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "source_path", "file_name", F.octet_length("content").cast("long").alias("length"), "reason")
+    return rows_where(parsed, F.col("reason").isNotNull(), [
+        F.col("source_path"), F.col("file_name"), F.octet_length("content").cast("long").alias("length"), F.col("reason")])
 
 
 def document_quality(parsed: DataFrame) -> DataFrame:
@@ -109,8 +117,8 @@ def document_quality(parsed: DataFrame) -> DataFrame:
     def missing(c: Column) -> Column:
         return c.isNull() | (F.trim(c) == "")
 
-    return readable(parsed).select(
-        "source_path",
+    return rows_where(parsed, F.col("reason").isNull(), [
+        F.col("source_path"),
         F.size(trk).cast("long").alias("tracks"),
         F.size(segs).cast("long").alias("segments"),
         F.size(pts).cast("long").alias("points"),
@@ -119,4 +127,4 @@ def document_quality(parsed: DataFrame) -> DataFrame:
         count_repairs(F.col("text")).cast("long").alias("repaired"),
         F.size(F.coalesce(F.col("doc.wpt"), F.array())).cast("long").alias("waypoints"),
         F.size(F.filter(trk, lambda t: missing(t["type"]))).cast("long").alias("untyped_tracks"),
-    )
+    ])
