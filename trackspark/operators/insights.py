@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions import grid_cell, local_month, short_activity
 from trackspark.operators.enrich import GAIN_DECIMAL, activity_order, order_and_chunk, smoothing_half_width
-from trackspark.operators.ordered import HOME, framed_median, group_starts
+from trackspark.operators.ordered import HOME, POSITION, group_starts, median_of
 from trackspark.operators.reports import top_per_group
 from trackspark.params import EnrichParams
 
@@ -73,9 +73,18 @@ def merged_tracks(points: DataFrame, work_path: str, params: EnrichParams = Enri
     )
 
 
+def _within(key: Column, half: int):
+    """Predicate on collected neighbours: same key, a value, and at most ``half`` positions away."""
+    return lambda e: e["k"].eqNullSafe(key) & e["v"].isNotNull() & (F.abs(e["g"] - F.col(POSITION)) <= half)
+
+
 def gain_by_window(points: DataFrame, work_path: str, windows: tuple[int | None, ...] = (None, 3, 5, 7, 9),
                    params: EnrichParams = EnrichParams()) -> DataFrame:
-    """Per activity, the total smoothed gain for several median window widths."""
+    """Per activity, the total smoothed gain for several median window widths.
+
+    The neighbours within the widest window are collected once per row; each narrower
+    median keeps those within its own distance in the total order, which equals its frame.
+    """
     halves = [smoothing_half_width(x) for x in windows]
     top = max(halves)
     cr = order_and_chunk(points, work_path, ["file_name"], ["line_no"], activity_order(["file_name"], ["line_no"]),
@@ -83,11 +92,19 @@ def gain_by_window(points: DataFrame, work_path: str, windows: tuple[int | None,
     w = cr.window
     k = F.col("file_name")
     rows = cr.rows.withColumn("_first", group_starts(cr, k))
+    if top:
+        frame = w.rowsBetween(-top, top)
+        rows = rows.withColumn("_near", F.collect_list(F.struct(k.alias("k"), F.col("altitude_m").alias("v"),
+                                                                F.col(POSITION).alias("g"))).over(frame))
     names = []
     for x, h in zip(windows, halves):
         name = "gain_raw" if x is None else f"gain_w{x}"
         sm = f"_sm_{name}"
-        rows = rows.withColumn(sm, framed_median(cr, k, "altitude_m", h) if h else F.col("altitude_m"))
+        if h:
+            kept = F.filter("_near", _within(k, h))
+            rows = rows.withColumn(sm, median_of(F.transform(kept, lambda e: e["v"])))
+        else:
+            rows = rows.withColumn(sm, F.col("altitude_m"))
         rise = F.col(sm) - F.lag(sm).over(w)
         rows = rows.withColumn(name, F.when(~F.col("_first") & (rise > F.lit(params.gain_eps_m)), rise).otherwise(F.lit(0.0)))
         names.append(name)
