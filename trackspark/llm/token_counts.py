@@ -58,7 +58,7 @@ class TokenCounter:
             overlap = self.overlap
             while True:
                 begin = max(start, stop - overlap)
-                end = min(len(text), stop + self.chunk)
+                end = min(len(text), stop + max(self.chunk, stop - start))  # doubles while no boundary turns up
                 shift = base + len(text[start:begin].encode())
                 next_at, next_before, next_n = self._boundaries(text[begin:end])
                 limit = base + len(text[start:stop].encode())
