@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import broadcast_if_small
+
 #: What separates words once A-Z are lower-cased: every ASCII character but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Up to this many fingerprints or windows (16 bytes each) are sent to every task.
-BROADCAST_ROWS = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -46,11 +46,6 @@ def _positions(length: int) -> Column:
     return F.explode(F.sequence(F.lit(-1), F.greatest(F.size("words") - length, F.lit(-1))))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if it is small; otherwise the join shuffles both sides."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """Per row of ``docs``: what it shares with the items of ``benchmark`` (item_id, text).
 
@@ -69,14 +64,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: in
     # Every k-gram of a document is looked up. Windows around a known one begin up to `reach` words before it.
     at, reach = F.col("at"), window - gram
     grams = texts.select("row", "doc_id", "words", _positions(gram).alias("at")).withColumn("print", F.when(at >= 0, _window("words", at, gram)))
-    met = grams.join(_sized(prints.withColumn("known", F.lit(True))), "print", "left").where("known OR at = -1")
+    met = grams.join(broadcast_if_small(prints.withColumn("known", F.lit(True))), "print", "left").where("known OR at = -1")
     first = F.greatest(at - reach, F.lit(0))
     around = F.when(at >= 0, F.slice("words", first + 1, window + reach))
     met = met.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), first.alias("first"), around.alias("around"))
     steps = F.explode_outer(F.when(F.size("around") >= window, F.sequence(F.lit(0), F.size("around") - window)))
     near = met.select("row", "doc_id", "n_words", "first", "around", steps.alias("step"))
     near = near.select("row", "doc_id", "n_words", F.expr("first + step").alias("start"), F.when(F.col("step").isNotNull(), _window("around", F.col("step"), window)).alias("hash"))
-    hits = near.distinct().join(_sized(targets), "hash", "left")
+    hits = near.distinct().join(broadcast_if_small(targets), "hash", "left")
     start = F.when(F.col("item_id").isNotNull(), F.col("start"))
     hits = hits.select("row", "doc_id", "n_words", start.alias("start"), F.lit(window).alias("length"), "item_id")
 
@@ -85,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: in
         whole = short.where(F.size("words") == length).select(_window("words", F.lit(0), length).alias("hash"), "item_id").distinct()
         spots = texts.select("row", "doc_id", "words", _positions(length).alias("start")).where("start >= 0")
         spots = spots.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), "start", F.lit(length).alias("length"), _window("words", F.col("start"), length).alias("hash"))
-        hits = hits.unionByName(spots.join(_sized(whole), "hash").drop("hash"))
+        hits = hits.unionByName(spots.join(broadcast_if_small(whole), "hash").drop("hash"))
 
     found = hits.groupBy("row", "doc_id", "n_words").agg(
         F.array_sort(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "length")))).alias("spans"),

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import broadcast_if_small
 from trackspark.session import work_dir
 
 
@@ -49,42 +50,56 @@ def _lines(docs: DataFrame, params: LineParams) -> DataFrame:
     return lines.where(F.length("line") >= params.min_chars).withColumn("hash", F.xxhash64("line"))
 
 
-def _near(pairs: DataFrame, distinct: DataFrame, params: LineParams) -> DataFrame:
-    """``pairs`` (early, late) with ``near``: whether the two lines are within the distance."""
-    early = distinct.select(F.col("hash").alias("early"), F.col("line").alias("early_line"))
-    late = distinct.select(F.col("hash").alias("late"), F.col("line").alias("late_line"))
-    distance = F.levenshtein("early_line", "late_line", params.max_edits)  # computes a band only; -1 beyond it
-    return pairs.join(early, "early").join(late, "late").withColumn("near", distance >= 0).drop("early_line", "late_line")
+def _near(pairs: DataFrame, distinct: DataFrame, params: LineParams, path: str) -> DataFrame:
+    """``pairs`` (one, two) in the order of the lines: early, late, and ``near``, if they are within the distance."""
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{path}-pairs")
+    pairs = broadcast_if_small(spark.read.parquet(f"{path}-pairs"))
+    for side in ("one", "two"):
+        lines = distinct.select(F.col("hash").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("first", "line")))
+        pairs = lines.join(pairs, side) if side == "one" else pairs.join(lines, side)
+        pairs.write.parquet(f"{path}-{side}")
+        pairs = spark.read.parquet(f"{path}-{side}")
+        if side == "one":
+            pairs = broadcast_if_small(pairs, 20_000)
+    distance = F.levenshtein("one_line", "two_line", params.max_edits)  # computes a band only; -1 beyond it
+    swapped = F.col("two_first") < F.col("one_first")
+    early, late = F.when(swapped, F.col("two")).otherwise(F.col("one")), F.when(swapped, F.col("one")).otherwise(F.col("two"))
+    return pairs.select(early.alias("early"), late.alias("late"), (distance >= 0).alias("near"))
 
 
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
     """Where lines repeat an earlier line: doc_id, version (hash of the text), pos (line number from 0)."""
     spark = docs.sparkSession
     path = work_dir(spark, "line-dedup")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
     lines = _lines(docs, params)
     place = F.struct("doc_id", "version", "pos")
-    lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")).write.parquet(f"{path}/distinct")
-    distinct = spark.read.parquet(f"{path}/distinct")
-
-    keys = distinct.select("hash", "first", F.explode(segment_keys(F.col("line"), params.max_edits)).alias("key"))
-    groups = keys.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    groups = groups.select("key", F.col("lead.hash").alias("early"), "n")
-    led = keys.select("key", F.col("hash").alias("late")).join(groups, "key").where("early <> late")
-    led = led.groupBy("early", "late").agg(F.collect_set(F.when(F.col("n") > 2, F.col("key"))).alias("keys"))
-    _near(led, distinct, params).write.parquet(f"{path}/led")
-    led = spark.read.parquet(f"{path}/led")
-    near = led.where("near").select("late").distinct()
-
-    open_keys = led.where("NOT near").join(near, "late", "left_anti").select("late", F.explode("keys").alias("key"))
-    members = keys.join(open_keys.select("key").distinct(), "key", "left_semi").select("key", F.col("hash").alias("early"), F.col("first").alias("early_first"))
-    firsts = distinct.select(F.col("hash").alias("late"), F.col("first").alias("late_first"))
-    rest = open_keys.join(firsts, "late").join(members, "key").where("early_first < late_first").select("early", "late").distinct()
-    rest = rest.join(led.select("early", "late"), ["early", "late"], "left_anti")
-    _near(rest, distinct, params).where("near").select("late").distinct().write.parquet(f"{path}/rest")
-
-    gone = near.union(spark.read.parquet(f"{path}/rest")).distinct().select(F.col("late").alias("hash"), F.lit(True).alias("near"))
-    judged = distinct.select("hash", "first", "n").join(gone, "hash", "left").where("near OR n > 1")
-    spots = lines.select("hash", "doc_id", "version", "pos").join(judged, "hash").where(F.col("near").isNotNull() | (place != F.col("first")))
+    distinct = stored("distinct", lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")))
+
+    # Segments that exactly two lines share give a pair at once; the members of larger groups are gathered.
+    keys = distinct.select("hash", F.explode(segment_keys(F.col("line"), params.max_edits)).alias("key"))
+    groups = stored("groups", keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("one"), F.max("hash").alias("two")).where("n > 1"))
+    crowded = broadcast_if_small(groups.where("n > 2").select("key"))
+    crowds = stored("crowds", keys.join(crowded, "key").join(broadcast_if_small(distinct.select("hash", "first")), "hash"))
+    lead = crowds.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("lead")).select("key", F.col("lead.hash").alias("one"))
+    led = crowds.join(lead, "key").where("hash <> one").select("one", F.col("hash").alias("two"))
+    tried = stored("tried", _near(groups.where("n = 2").select("one", "two").union(led).distinct(), distinct, params, f"{path}/tried"))
+    near = tried.where("near").select(F.col("late").alias("hash")).distinct()
+
+    # Lines that no leader has settled meet the other earlier lines of their groups.
+    unsettled = crowds.join(near, "hash", "left_anti").select("key", F.col("hash").alias("two"), F.col("first").alias("two_first"))
+    rest = unsettled.join(crowds, "key").where("first < two_first").select(F.col("hash").alias("one"), "two").distinct()
+    rest = rest.join(tried.select(F.col("early").alias("one"), F.col("late").alias("two")), ["one", "two"], "left_anti")
+    more = _near(rest, distinct, params, f"{path}/rest").where("near").select(F.col("late").alias("hash"))
+
+    gone = near.union(more).distinct().withColumn("near", F.lit(True))
+    judged = stored("judged", distinct.select("hash", "first", "n").join(gone, "hash", "left").where("near OR n > 1"))
+    spots = lines.select("hash", "doc_id", "version", "pos").join(broadcast_if_small(judged), "hash").where(F.col("near").isNotNull() | (place != F.col("first")))
     return spots.select("doc_id", "version", "pos")
 
 
@@ -95,7 +110,9 @@ def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> D
     doc_id and text count as one document. An empty table gives an empty result.
     """
     gone = repeated_lines(docs, params).groupBy("doc_id", "version").agg(F.collect_set("pos").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone")
+    path = work_dir(docs.sparkSession, "line-dedup-documents")
+    gone.select(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone").write.parquet(path)
+    gone = broadcast_if_small(docs.sparkSession.read.parquet(path))
     joined = docs.join(gone, (F.col("doc_id") == F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_version")), "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
