@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from trackspark.llm import count_vectors
 from trackspark.llm.components import connected_components
+from trackspark.llm.sized import broadcast_if_small, small_batches
 from trackspark.llm.text_arrays import Texts, mix, pieces, windows
 from trackspark.session import work_dir
 
@@ -33,7 +34,7 @@ COUNTERS = 1 << 18
 SMALL = 48
 #: Parts held by more sets than this link their sets to one leader first.
 CROWD = 32
-FLUSH_KEYS = 2_000_000
+FLUSH_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class JoinParams:
 
     width: int = 5
     percent: int = 75
-    bucket_bytes: int = 32 << 20
+    bucket_bytes: int = 8 << 20
 
 
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -67,6 +68,19 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A small parity sketch: every shingle flips one bit. It has at least four bits for each shingle."""
+    size = max(64, 4 << int(len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1, bitorder="little").tobytes()
+
+
+def differing_bits(one: bytes, two: bytes) -> int:
+    """Hamming distance of two parity sketches: no more than the number of shingles that only one set has."""
+    x, y = sorted((np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(folded ^ x).sum())
+
+
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(46)).astype(np.int64)
 
@@ -109,16 +123,17 @@ def _describe(docs: DataFrame, params: JoinParams, path: str) -> tuple[DataFrame
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(texts.first, n), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "node": pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
+                    "sketch": pa.array([parity_bits(x) if len(x) else None for x in sets], pa.binary()),
                     "slice": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary()),
                 })
         vector = count_vectors.as_batch(total)
-        none = {"doc_id": pa.nulls(len(vector), batch["doc_id"].type), "n_shingles": pa.nulls(len(vector), pa.int64()), "node": pa.nulls(len(vector), pa.int64())} if total.any() else {}
+        none = {"doc_id": pa.nulls(len(vector), batch["doc_id"].type), "n_shingles": pa.nulls(len(vector), pa.int64()), "node": pa.nulls(len(vector), pa.int64()), "sketch": pa.nulls(len(vector), pa.binary())} if total.any() else {}
         if none:
             yield pa.RecordBatch.from_pydict(none | {"slice": vector["slice"], "counts": vector["counts"]})
 
-    docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long, slice int, counts binary").write.parquet(path)
+    small_batches(docs.select("doc_id", "text")).mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long, sketch binary, slice int, counts binary").write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    return stored.where("slice IS NULL").select("doc_id", "n_shingles", "node"), count_vectors.summed(stored.where("slice IS NOT NULL").select("slice", "counts"), COUNTERS)
+    return stored.where("slice IS NULL").select("doc_id", "n_shingles", "node", "sketch"), count_vectors.summed(stored.where("slice IS NOT NULL").select("slice", "counts"), COUNTERS)
 
 
 LINKS = "part long, a long, b long"
@@ -207,15 +222,69 @@ def _candidates(docs: DataFrame, counts: np.ndarray, params: JoinParams, path: s
         bucket = np.uint64(table["bucket"][0].as_py())
         return pa.Table.from_batches([_links((keys << np.uint64(32)) | bucket, nodes)[0]])
 
-    emitted = docs.select("text").mapInArrow(emit, "bucket long, keys binary, nodes binary")
+    emitted = small_batches(docs.select("text")).mapInArrow(emit, "bucket long, keys binary, nodes binary")
     emitted.groupBy("bucket").applyInArrow(meet, LINKS).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by their exact intersection."""
+def _plausible(nodes: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
+    """The pairs (a, b) that sizes and parity sketches do not rule out."""
+    sketches = nodes.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+
+    @F.pandas_udf("boolean")
+    def plausible(n: pd.Series, m: pd.Series, one: pd.Series, two: pd.Series) -> pd.Series:
+        most = (n + m) * (100 - params.percent) // (100 + params.percent)
+        fits = np.minimum(n, m) * 100 >= params.percent * np.maximum(n, m)
+        return pd.Series([bool(ok) and differing_bits(x, y) <= limit for ok, x, y, limit in zip(fits, one, two, most)], dtype=bool)
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.where(plausible("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b")
+
+
+CROSSING = "a long, b long"
+
+
+def _crossing(nodes: DataFrame, crowds: DataFrame, params: JoinParams, block: int = 2_000) -> DataFrame:
+    """Plausible pairs (a, b) within the crowds (part, node, root) whose nodes have different roots.
+
+    Sketches are compared inside the tasks, so only plausible pairs become rows. A crowd is dealt into blocks of
+    about ``block`` nodes, and each pair of blocks is a group of its own.
+    """
+    sketches = nodes.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    blocks = crowds.groupBy("part").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = crowds.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "root").join(sketches, "node")
+
+    def compare(table: pa.Table) -> pa.Table:
+        own, low, high, node, root, n = (table[x].to_numpy() for x in ("own", "low", "high", "node", "root", "n_shingles"))
+        sketch = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["sketch"]]
+        size = np.array([len(x) for x in sketch])
+        found = []
+        for width in np.unique(size):  # the smaller sketch of a pair sets the width; larger ones are folded to it
+            to = np.flatnonzero(size >= width)
+            folded = np.stack([np.bitwise_xor.reduce(sketch[i].reshape(-1, width), axis=0) for i in to])
+            for i in np.flatnonzero(size == width):
+                fits = (root[to] != root[i]) & ((size[to] > width) | (to > i)) & ((own[to] != own[i]) | (low[i] == high[i]))
+                fits &= np.minimum(n[to], n[i]) * 100 >= params.percent * np.maximum(n[to], n[i])
+                at = np.flatnonzero(fits)
+                distance = np.bitwise_count(folded[at] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                near = to[at[distance <= (n[to[at]] + n[i]) * (100 - params.percent) // (100 + params.percent)]]
+                found.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return dealt.groupBy("part", "low", "high").applyInArrow(compare, CROSSING).distinct()
+
+
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinParams, path: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by their exact intersection; stored in ``path``."""
+    spark = docs.sparkSession
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
+    chosen.write.parquet(f"{path}-chosen")
+    chosen = broadcast_if_small(spark.read.parquet(f"{path}-chosen"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,16 +295,13 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinP
                 yield pa.RecordBatch.from_pydict({"node": pa.array([node[i] for i in same], pa.int64()), "shingles": pa.array([own[i].tobytes() for i in same], pa.binary())})
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
-    found = texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
+    found = small_batches(texts).mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
             n, m = len(x) // 8, len(y) // 8
-            if min(n, m) * 100 < params.percent * max(n, m):
-                out.append(False)
-                continue
             both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
             common = int((both[1:] == both[:-1]).sum())
             out.append(100 * common >= params.percent * (n + m - common))
@@ -243,7 +309,8 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinP
 
     left = found.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = found.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataFrame:
@@ -258,26 +325,33 @@ def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataF
     nodes, counts = _describe(docs, params, f"{path}/nodes")
     met = _candidates(docs, counts, params, f"{path}/met")
 
-    _verified(docs, nodes, met.where("part IS NULL").select("a", "b").distinct(), params).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    # Each set is first held against one partner. Only pairs that this leaves unconnected are verified as well.
+    pairs = stored("pairs", _plausible(nodes, met.where("part IS NULL").select("a", "b").distinct(), params))
+    links = _verified(docs, nodes, pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), params, f"{path}/links")
     roots = connected_components(links)
 
+    def apart(table: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            table = table.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+        return table.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+    left = stored("left", apart(pairs).join(links, ["a", "b"], "left_anti"))
+    if not left.isEmpty():
+        links = links.union(_verified(docs, nodes, left, params, f"{path}/more-links"))
+        roots = connected_components(links)
+
     # Crowds whose members are not all connected: compare members of different components.
     crowds = met.where("part IS NOT NULL").select("part", F.col("a").alias("node")).join(roots, "node", "left")
     crowds = crowds.select("part", "node", F.coalesce("root", "node").alias("root"))
     torn = crowds.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("part")
-    crowds.join(torn, "part", "left_semi").write.parquet(f"{path}/torn")
-    torn = spark.read.parquet(f"{path}/torn")
+    torn = stored("torn", crowds.join(torn, "part", "left_semi"))
     if not torn.isEmpty():
-        sizes = nodes.where("node IS NOT NULL").groupBy("node").agg(F.max("n_shingles").alias("n"))
-        torn = torn.join(sizes, "node")
-        other = torn.select("part", *(F.col(x).alias(f"other_{x}") for x in ("node", "root", "n")))
-        alike = (F.col("n") * 100 >= F.col("other_n") * params.percent) & (F.col("other_n") * 100 >= F.col("n") * params.percent)
-        pairs = torn.join(other, "part").where((F.col("root") < F.col("other_root")) & alike)
-        pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
-        more = _verified(docs, nodes, pairs, params)
-        more.write.parquet(f"{path}/more")
-        roots = connected_components(links.union(spark.read.parquet(f"{path}/more")))
+        crossing = stored("crossing", _crossing(nodes, torn, params))
+        roots = connected_components(links.union(_verified(docs, nodes, crossing, params, f"{path}/crossing-links")))
 
     rooted = nodes.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
