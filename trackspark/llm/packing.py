@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import small_batches
 from trackspark.session import work_dir
 
 #: How byte-level BPE vocabularies of this kind split a text; merges never cross these chunks.
@@ -37,11 +39,11 @@ class TextEncoder:
 
     def __init__(self, path: str):
         from tiktoken import Encoding
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        model = json.loads(self.tokenizer.to_str())["model"]
-        added = {x.content: i for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        model, added = content["model"], {x["content"]: x["id"] for x in content["added_tokens"]}
         merged = [model["vocab"]["".join(x if isinstance(x, list) else x.split(" "))] for x in model["merges"]]
         # The file writes each byte as a printable character: itself if it has one, else one from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -49,6 +51,12 @@ class TextEncoder:
         ranks = {bytes(byte[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in added}
         self.fast = Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added) if merged == sorted(merged) else None
 
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> np.ndarray:
         if self.fast:
             try:
@@ -82,7 +90,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
                 row, piece, start, length, crc = (pa.array(x, pa.int64()) for x in zip(*rows))
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(row), "piece": piece.cast(pa.int32()), "start": start, "length": length, "ids_crc32": crc})
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 class Packer:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import small_batches
 from trackspark.llm.text_arrays import Texts, owners, pieces
 
 BUCKETS = 1 << 18
@@ -26,8 +27,8 @@ class RatingParams:
     """``train_rows`` bounds the labelled texts that the model is fitted on; all texts are rated."""
 
     train_rows: int = 8_000
-    steps: int = 150
-    rate: float = 0.05
+    steps: int = 200
+    rate: float = 0.2
     decay: float = 1e-6
 
 
@@ -105,7 +106,7 @@ def fit(docs: DataFrame, ratings: DataFrame, params: RatingParams = RatingParams
                 own = [x.astype("<i4").tobytes() for x in np.split(buckets, edges[1:-1])]
                 yield pa.RecordBatch.from_pydict({"grade": batch["grade"].slice(texts.first, len(texts)), "buckets": pa.array(own, pa.binary())})
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade").mapInArrow(extract, "grade int, buckets binary").limit(params.train_rows).collect()
+    rows = small_batches(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")).mapInArrow(extract, "grade int, buckets binary").limit(params.train_rows).collect()
     own = [np.frombuffer(x["buckets"], "<i4") for x in rows]
     edges = np.cumsum([0, *map(len, own)])
     return fit_ratings(np.concatenate([*own, np.zeros(0, np.int32)]).astype(np.int64), edges, np.array([x["grade"] for x in rows], np.int64), params)
@@ -128,4 +129,4 @@ def rate_documents(docs: DataFrame, model: RatingModel, least_top: float = 0.5)
                     "tails": pa.array(tails.tolist(), pa.list_(pa.float64())), "selected": tails[:, -1] >= least_top,
                 })
 
-    return docs.select("doc_id", "text").mapInArrow(rate, f"doc_id {id_type}, expected_grade double, tails array<double>, selected boolean")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(rate, f"doc_id {id_type}, expected_grade double, tails array<double>, selected boolean")

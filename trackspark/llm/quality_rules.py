@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.llm import count_vectors
+from trackspark.llm.sized import small_batches
 from trackspark.llm.text_arrays import Texts, mix, owners, pieces, windows
 
 BUCKETS = 1 << 18
@@ -117,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, params: QualityParams = QualityParam
         yield count_vectors.as_batch(total.reshape(-1))
 
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select("text", "trusted")
-    corpus, good = count_vectors.summed(marked.mapInArrow(count, count_vectors.SCHEMA), 2 * BUCKETS).reshape(2, BUCKETS)
+    corpus, good = count_vectors.summed(small_batches(marked).mapInArrow(count, count_vectors.SCHEMA), 2 * BUCKETS).reshape(2, BUCKETS)
     if not good.sum():
         return np.zeros(BUCKETS, np.float32)
     # Both models lean on the corpus where counts are small, so unseen n-grams count as neutral.
@@ -148,7 +149,7 @@ def judge_documents(docs: DataFrame, ratios: np.ndarray, params: QualityParams =
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(texts.first, len(texts))} | _judge(texts, ratios, params))
 
     longs = ", ".join(f"{x} long" for x in MEASURES)
-    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {id_type}, {longs}, base_failed boolean, score double, kept boolean")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(judge, f"doc_id {id_type}, {longs}, base_failed boolean, score double, kept boolean")
 
 
 def keep_documents(docs: DataFrame, ratios: np.ndarray, params: QualityParams = QualityParams()) -> DataFrame:
@@ -161,4 +162,4 @@ def keep_documents(docs: DataFrame, ratios: np.ndarray, params: QualityParams =
             for texts in pieces(batch.column(at)):
                 yield batch.slice(texts.first, len(texts)).filter(pa.array(_judge(texts, ratios, params)["kept"]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return small_batches(docs).mapInArrow(keep, docs.schema)

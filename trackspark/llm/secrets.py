@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import small_batches
+
 #: A token of at least 12 characters; `=` and `:` end one, as in `password=...`.
 CANDIDATE = re.compile(r"[A-Za-z0-9_\-+/.@]{12,}")
 #: Words that announce a secret.
@@ -74,7 +76,7 @@ def find_candidates(docs: DataFrame, words: list[str]) -> DataFrame:
                 {"doc_id": batch["doc_id"].take(pa.array(owner, pa.int64()))} | {k: pa.array(x, t) for k, x, t in zip(["start", "token", *FEATURES], columns, types)}
             )
 
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {id_type}, start long, token string, " + ", ".join(f"{x} double" for x in FEATURES))
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(find, f"doc_id {id_type}, start long, token string, " + ", ".join(f"{x} double" for x in FEATURES))
 
 
 def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel:

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from trackspark.llm.sized import small_batches
+
 SPACE = "▁"
 
 
@@ -91,4 +93,4 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 sizes = np.array([len(x.encode()) for x in texts], np.int64)
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "n_bytes": sizes, "n_tokens": tokens, "over_limit": tokens > limit})
 
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(count, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackspark.llm.sized import small_batches
 from trackspark.session import work_dir
 
 SCHEMA = pa.schema(
@@ -66,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1000) -> No
             yield pa.RecordBatch.from_pydict({"record": pa.array(members, pa.binary())})
 
     # A binary value cast to string keeps its bytes, and the text writer puts them out as they are.
-    rows.select("page_id", "url", "payload", "digest", "original").mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path)
+    small_batches(rows.select("page_id", "url", "payload", "digest", "original")).mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path)
 
 
 def parse_record(member: bytes) -> dict[str, object] | None:
@@ -160,7 +161,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     chunks = spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
     ranges = chunks.select(F.col("value").cast("binary").alias("chunk"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
     stored = work_dir(spark, "warc-members")
-    ranges.mapInArrow(_members, FRAGMENT).write.parquet(stored)
+    small_batches(ranges).mapInArrow(_members, FRAGMENT).write.parquet(stored)
     members = spark.read.parquet(stored)
     mended = members.where("NOT whole").groupBy("file").applyInArrow(_mend, "member binary")
     return members.where("whole").select("member").union(mended).mapInArrow(_parse, RECORD)
