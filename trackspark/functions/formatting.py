@@ -7,5 +7,5 @@ from pyspark.sql import functions as F
 
 
 def format_fixed(c: Column, decimals: int) -> Column:
-    """A number with exactly ``decimals`` decimals, no thousands separators ('%.Nf')."""
-    return F.format_string(f"%.{decimals}f", c)
+    """A number with exactly ``decimals`` decimals, no thousands separators, rounded on its exact value."""
+    return F.call_function("format_number", c, F.lit("0." + "0" * decimals if decimals else "0"))

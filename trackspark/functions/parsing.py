@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Words such as 'nan', 'inf' or 'abc' do not match and so read as null.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A calendar date with a clock time, whose seconds and offset may be missing.
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
 # The malformed suffix some exporters write: an offset followed by 'Z', e.g. '+02:00Z'.
 OFFSET_Z_PATTERN = r"\+[0-9]{2}:[0-9]{2}Z"
 
@@ -29,7 +32,8 @@ def parse_time(c: Column | str) -> Column:
     Relies on a UTC session (see ``trackspark.session.use_utc``) for zoneless text.
     """
     t = F.trim(_col(c))
-    return F.when(t != "", F.try_to_timestamp(t))
+    with_seconds = F.regexp_replace(t, r"^(.{10}[T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1:00")
+    return F.when(t.rlike(TIME_PATTERN), F.try_to_timestamp(with_seconds))
 
 
 def repair_timestamps(text: Column | str) -> Column:

@@ -147,7 +147,7 @@ def distance_quantiles(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def visited_cells(enriched: DataFrame, cells_per_degree: int = 100, rsd: float = 0.01) -> DataFrame:
     """Per short type: exact point count and a HyperLogLog estimate of distinct grid cells."""
     located = enriched.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    cell = grid_cell(F.col("lat"), cells_per_degree) * F.lit(1 << 32) + grid_cell(F.col("lon"), cells_per_degree)
+    cell = F.xxhash64(grid_cell(F.col("lat"), cells_per_degree), grid_cell(F.col("lon"), cells_per_degree))
     return located.groupBy("activity_short").agg(
         F.count(F.lit(1)).alias("points"), F.approx_count_distinct(cell, rsd).cast("double").alias("cells_estimate"))
 

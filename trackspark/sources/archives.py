@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,7 +37,7 @@ def _members(path: str, content: bytes) -> pd.DataFrame:
         if is_gpx:
             try:
                 data = zf.read(info)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, RuntimeError):
+            except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError, RuntimeError):
                 data = None
         rows.append((path, True, info.filename, is_dir, is_gpx, int(info.file_size), data))
     return pd.DataFrame(rows, columns=MEMBER_COLUMNS)
@@ -56,8 +57,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def unpack_gpx(members: DataFrame) -> DataFrame:
-    """GPX members (name ending in '.gpx' in any case, not folders, at any depth), with bytes."""
-    return members.where(F.col("is_gpx") & F.col("content").isNotNull()).select(
+    """GPX members (name ending in '.gpx' in any case, not folders, at any depth), with bytes.
+
+    A damaged member has null ``content``.
+    """
+    return members.where("is_gpx").select(
         "archive_path", "member_name", base_name("member_name").alias("file_name"), "content")
 
 
@@ -68,7 +72,7 @@ def member_documents(unpacked: DataFrame) -> DataFrame:
 
 def inventory(archives: DataFrame, members: DataFrame) -> DataFrame:
     """Per archive: does it open, entries listed, GPX members, other members, GPX bytes."""
-    taken = F.col("is_gpx") & F.col("content").isNotNull()
+    taken = F.coalesce("is_gpx", F.lit(False))
     per = members.groupBy(F.col("archive_path").alias("path")).agg(
         F.max(F.col("opens").cast("int")).cast("boolean").alias("opens"),
         F.count("member_name").alias("members"),

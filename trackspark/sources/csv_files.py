@@ -23,6 +23,8 @@ WRITE_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
     "encoding": "UTF-8",
@@ -71,7 +73,7 @@ def write_single_csv(df: DataFrame, columns: list[str], path: str, order: list[C
     jvm, target, fs = _hadoop_fs(spark, path)
     parts_path = jvm.org.apache.hadoop.fs.Path(parts_dir)
     parts = sorted((s.getPath() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
+                   key=lambda p: int(p.getName().split("-")[1]))
     out = fs.create(target, True)
     try:
         out.write(bytearray((",".join(columns) + "\n").encode("utf-8")))

@@ -16,9 +16,12 @@ from trackspark.functions.parsing import count_repairs
 from trackspark.schemas import FIX_COLUMNS, GPX_DOCUMENT
 from trackspark.sources.tables import spread
 
-# XPath selecting the speed readings: grandchildren of <extensions> whose tag contains
-# 'velocity_smooth' (the extension text is wrapped in an <e> element first).
-SPEED_XPATH = '/e/*/*[contains(local-name(), "velocity_smooth")]/text()'
+# Speed readings are elements whose tag contains 'velocity_smooth' inside a child of <extensions>. The
+# extensions come as text whose escaped characters are already decoded, so they need not be XML any more.
+CHILD_PATTERN = r"(?s)<([\w:.\-]+)(?:\s[^>]*)?(?<!/)>(.*?)</\1\s*>"
+SPEED_PATTERN = r"<(?:[\w.\-]+:)?[\w.\-]*velocity_smooth[\w.\-]*(?:\s[^>]*)?(?<!/)>([^<]*)</"
+# Anything but comments and processing instructions after the root element.
+AFTER_ROOT_PATTERN = r"(?s)</(?:[\w.\-]+:)?gpx\s*>\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*(?:[^\s<]|<[^!?])"
 
 
 def read_gpx_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -48,22 +51,24 @@ def gpx_documents(listing: DataFrame) -> DataFrame:
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed tree after timestamp repair) and ``reason``.
 
-    ``reason`` is 'encoding' for bytes that are not UTF-8, 'xml' for text that is not
+    ``reason`` is 'damaged' for documents whose bytes could not be unpacked, 'encoding' for bytes that are not UTF-8, 'xml' for text that is not
     well-formed XML, and null for readable documents.
     """
     docs = spread(docs, "source_path")
-    doc = F.from_xml(repair_timestamps(F.col("text")), GPX_DOCUMENT, {"ignoreNamespace": "true", "mode": "PERMISSIVE"})
+    doc = F.from_xml(repair_timestamps(F.col("text")), GPX_DOCUMENT, {"ignoreNamespace": "true", "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
     parsed = docs.withColumn("doc", F.when(F.col("text").isNotNull(), doc))
     reason = (
-        F.when(F.col("text").isNull(), F.lit("encoding"))
-        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull(), F.lit("xml"))
+        F.when(F.col("content").isNull(), F.lit("damaged"))
+        .when(F.col("text").isNull(), F.lit("encoding"))
+        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull() | F.col("text").rlike(AFTER_ROOT_PATTERN), F.lit("xml"))
     )
     return parsed.withColumn("reason", reason)
 
 
 def sensor_speed(extensions: Column) -> Column:
     """Last numeric speed reading under a point's <extensions>, or null."""
-    found = F.xpath(F.concat(F.lit("<e>"), extensions, F.lit("</e>")), F.lit(SPEED_XPATH))
+    children = F.regexp_extract_all(extensions, F.lit(CHILD_PATTERN), F.lit(2))
+    found = F.flatten(F.transform(children, lambda child: F.regexp_extract_all(child, F.lit(SPEED_PATTERN), F.lit(1))))
     return F.when(extensions.contains("velocity_smooth"), last_number(found))
 
 

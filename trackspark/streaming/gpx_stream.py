@@ -39,6 +39,11 @@ class StreamPaths:
     summary: str | None = None  # versioned summary table, if maintained
 
 
+#: Files are ingested however old their modification time is; the source would skip those over a week
+#: older than the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of files landing under ``landing_dir``: (path, modification_time, length, content).
 
@@ -46,6 +51,7 @@ def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     """
     use_utc(spark)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     root = landing_dir.rstrip("/")
