@@ -227,9 +227,8 @@ def _candidates(docs: DataFrame, counts: np.ndarray, params: JoinParams, path: s
     return docs.sparkSession.read.parquet(path)
 
 
-def _plausible(nodes: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
+def _plausible(sets: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
     """The pairs (a, b) that sizes and parity sketches do not rule out."""
-    sketches = nodes.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
 
     @F.pandas_udf("boolean")
     def plausible(n: pd.Series, m: pd.Series, one: pd.Series, two: pd.Series) -> pd.Series:
@@ -238,20 +237,20 @@ def _plausible(nodes: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFr
         return pd.Series([bool(ok) and differing_bits(x, y) <= limit for ok, x, y, limit in zip(fits, one, two, most)], dtype=bool)
 
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     return pairs.where(plausible("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b")
 
 
 CROSSING = "a long, b long"
 
 
-def _crossing(nodes: DataFrame, crowds: DataFrame, params: JoinParams, block: int = 2_000) -> DataFrame:
+def _crossing(sets: DataFrame, crowds: DataFrame, params: JoinParams, block: int = 2_000) -> DataFrame:
     """Plausible pairs (a, b) within the crowds (part, node, root) whose nodes have different roots.
 
     Sketches are compared inside the tasks, so only plausible pairs become rows. A crowd is dealt into blocks of
     about ``block`` nodes, and each pair of blocks is a group of its own.
     """
-    sketches = nodes.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    sketches = sets.select("node", "n_shingles", "sketch")
     blocks = crowds.groupBy("part").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     dealt = crowds.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -278,15 +277,15 @@ def _crossing(nodes: DataFrame, crowds: DataFrame, params: JoinParams, block: in
     return dealt.groupBy("part", "low", "high").applyInArrow(compare, CROSSING).distinct()
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinParams, path: str) -> DataFrame:
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, params: JoinParams, path: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by their exact intersection; stored in ``path``."""
     spark = docs.sparkSession
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
+    chosen = sets.select("node", "doc_id").join(wanted, "node", "left_semi")
     chosen.write.parquet(f"{path}-chosen")
     chosen = broadcast_if_small(spark.read.parquet(f"{path}-chosen"))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch["text"], lower=True):
                 own = shingle_sets(texts, params.width)
@@ -295,7 +294,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, params: JoinP
                 yield pa.RecordBatch.from_pydict({"node": pa.array([node[i] for i in same], pa.int64()), "shingles": pa.array([own[i].tobytes() for i in same], pa.binary())})
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
-    found = small_batches(texts).mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
+    found = small_batches(texts).mapInArrow(shingled, "node long, shingles binary").dropDuplicates(["node"])
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -329,20 +328,23 @@ def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataF
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    sets = nodes.where("node IS NOT NULL").groupBy("node").agg(*(F.min(x).alias(x) for x in ("doc_id", "n_shingles")), F.first("sketch").alias("sketch"))
+    sets = stored("sets", sets)
+
     # Each set is first held against one partner. Only pairs that this leaves unconnected are verified as well.
-    pairs = stored("pairs", _plausible(nodes, met.where("part IS NULL").select("a", "b").distinct(), params))
-    links = _verified(docs, nodes, pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), params, f"{path}/links")
-    roots = connected_components(links)
+    pairs = stored("pairs", _plausible(sets, met.where("part IS NULL").select("a", "b").distinct(), params))
+    links = _verified(docs, sets, pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), params, f"{path}/links")
+    roots = broadcast_if_small(connected_components(links))
 
     def apart(table: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             table = table.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
         return table.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
-    left = stored("left", apart(pairs).join(links, ["a", "b"], "left_anti"))
+    left = stored("left", apart(pairs).join(broadcast_if_small(links), ["a", "b"], "left_anti"))
     if not left.isEmpty():
-        links = links.union(_verified(docs, nodes, left, params, f"{path}/more-links"))
-        roots = connected_components(links)
+        links = links.union(_verified(docs, sets, left, params, f"{path}/more-links"))
+        roots = broadcast_if_small(connected_components(links))
 
     # Crowds whose members are not all connected: compare members of different components.
     crowds = met.where("part IS NOT NULL").select("part", F.col("a").alias("node")).join(roots, "node", "left")
@@ -350,8 +352,8 @@ def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataF
     torn = crowds.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("part")
     torn = stored("torn", crowds.join(torn, "part", "left_semi"))
     if not torn.isEmpty():
-        crossing = stored("crossing", _crossing(nodes, torn, params))
-        roots = connected_components(links.union(_verified(docs, nodes, crossing, params, f"{path}/crossing-links")))
+        crossing = stored("crossing", _crossing(sets, torn, params))
+        roots = broadcast_if_small(connected_components(links.union(_verified(docs, sets, crossing, params, f"{path}/crossing-links"))))
 
     rooted = nodes.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
