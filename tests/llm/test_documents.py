@@ -190,3 +190,13 @@ def test_ratings_on_held_out_texts(spark, tables):
     rated = quality_rating.rate_documents(docs, model).join(labels.where("NOT train"), "doc_id").collect()
     assert sum(x["selected"] == (x["grade"] == 2) for x in rated) >= 0.9 * len(rated)
     assert all(x["tails"] == sorted(x["tails"], reverse=True) for x in rated)
+
+
+def test_quality_on_held_out_texts(spark, tables):
+    """Learn from four fifths of the trusted documents; of the other labelled ones, clean texts stay and toxic ones go."""
+    docs, labels = (spark.read.parquet(f"{tables}/sf0.1/{x}.parquet") for x in ("documents", "labels"))
+    train = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
+    judged = quality_rules.judge_documents(docs, quality_rules.fit(docs, labels.where(train))).where("NOT base_failed")
+    shares = judged.join(labels.where(~train & (F.col("quality") == 1)), "doc_id").groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, shares))
+    assert kept[0] >= 0.95 and kept[1] <= 0.05, kept

@@ -1,33 +1,37 @@
-"""Quality rules: repetition rules and an n-gram likelihood ratio decide which documents stay.
+"""Quality rules: repetition rules and a word likelihood ratio decide which documents stay.
 
-The likelihood ratio compares two multinomial models over hashed byte n-grams: one of trusted
-documents, one of the whole corpus. A document's score is the mean log ratio of its n-grams, so its
-length does not matter, and every document is held against the same threshold.
+The likelihood ratio compares how many documents hold a word, or the signs between two words: among
+trusted documents and in the whole corpus. Most words are neutral, so only those that trusted documents
+clearly avoid count; a few insults in ordinary prose would not show otherwise. A document's score is the
+mean over its different words, so every document is held against the same threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.llm import count_vectors
+from trackspark.llm import count_vectors, quality_rating
 from trackspark.llm.sized import small_batches
 from trackspark.llm.text_arrays import Texts, mix, owners, pieces, windows
 
-BUCKETS = 1 << 18
-GRAM_BYTES = 4
+BUCKETS = quality_rating.BUCKETS
+#: Documents added to both counts of a word, so that rare words count as neutral.
+PRIOR_DOCUMENTS = 2
+#: A word is clearly avoided if its log ratio is below this.
+AVOIDED = -1.0
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 @dataclass(frozen=True)
 class QualityParams:
-    """``min_score``: the least mean log likelihood ratio, trusted against corpus, of a kept document.
+    """``min_score``: the least score of a kept document. At -0.01, one word in 100 to 400 may be clearly avoided.
 
     ``trusted_rows`` bounds how many trusted documents are counted; the corpus model counts them all.
     """
@@ -36,22 +40,14 @@ class QualityParams:
     max_repeat_percent: int = 20
     window: int = 5
     trusted_rows: int = 20_000
-    min_score: float = -0.5
+    min_score: float = -0.01
 
 
-def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each text's byte n-grams, and where each text's share begins."""
-    data = texts.data.astype(np.uint32)
-    n = max(0, len(data) - GRAM_BYTES + 1)
-    packed = np.zeros(n, np.uint32)
-    for k in range(GRAM_BYTES):
-        packed = (packed << np.uint32(8)) | data[k : k + n]
-    inside = np.ones(n, bool)
-    for k in range(1, GRAM_BYTES):
-        cuts = texts.edges[1:-1] - k
-        inside[cuts[(cuts >= 0) & (cuts < n)]] = False
-    at = np.flatnonzero(inside)
-    return ((packed[at] * np.uint32(0x9E3779B1)) >> np.uint32(32 - 18)).astype(np.int64), texts.edges_in(at)
+def distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of each text's different words and signs, whatever their case, and where each text's share begins."""
+    buckets, edges = quality_rating.features(replace(texts, lower=True))
+    keys = np.unique(owners(edges) * BUCKETS + buckets)
+    return keys % BUCKETS, np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
 
 
 def measures(texts: Texts, window: int) -> dict[str, np.ndarray]:
@@ -98,7 +94,7 @@ def _repeats(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit(docs: DataFrame, labels: DataFrame, params: QualityParams = QualityParams()) -> np.ndarray:
-    """Log likelihood ratio of each n-gram bucket: trusted documents against all of ``docs``.
+    """Log likelihood ratio of each bucket that trusted documents clearly avoid, against all of ``docs``; else 0.
 
     ``labels`` (doc_id, quality, toxic) names the trusted documents: good and not toxic. With none,
     or no documents, every ratio is 0 and the score rejects nothing.
@@ -111,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, params: QualityParams = QualityParam
         for batch in batches:
             good = np.asarray(batch["trusted"].fill_null(False).to_numpy(zero_copy_only=False), bool)
             for texts in pieces(batch["text"]):
-                buckets, edges = grams(texts)
+                buckets, edges = distinct_words(texts)
                 total[0] += np.bincount(buckets, minlength=BUCKETS)
                 chosen = np.repeat(good[texts.first : texts.first + len(texts)], np.diff(edges))
                 total[1] += np.bincount(buckets[chosen], minlength=BUCKETS)
@@ -121,15 +117,14 @@ def fit(docs: DataFrame, labels: DataFrame, params: QualityParams = QualityParam
     corpus, good = count_vectors.summed(small_batches(marked).mapInArrow(count, count_vectors.SCHEMA), 2 * BUCKETS).reshape(2, BUCKETS)
     if not good.sum():
         return np.zeros(BUCKETS, np.float32)
-    # Both models lean on the corpus where counts are small, so unseen n-grams count as neutral.
-    share = (corpus + 1) / (corpus.sum() + BUCKETS)
-    prior = 0.01 * good.sum()
-    return np.log((good + prior * share) / (good.sum() + prior) / share).astype(np.float32)
+    expected = corpus * (good.sum() / corpus.sum())
+    ratios = np.log((good + PRIOR_DOCUMENTS) / (expected + PRIOR_DOCUMENTS))
+    return np.where(ratios < AVOIDED, ratios, 0).astype(np.float32)
 
 
 def _judge(texts: Texts, ratios: np.ndarray, params: QualityParams) -> dict[str, np.ndarray]:
     out = measures(texts, params.window)
-    buckets, edges = grams(texts)
+    buckets, edges = distinct_words(texts)
     total = np.concatenate([[0.0], np.cumsum(ratios[buckets], dtype=np.float64)])
     score = (total[edges[1:]] - total[edges[:-1]]) / np.maximum(1, np.diff(edges))
     failed = (out["n_words"] < params.min_words) | (100 * out["n_repeat_words"] > params.max_repeat_percent * out["n_words"])
