@@ -153,6 +153,27 @@ def test_repeated_lines(spark, edits):
     assert {x["doc_id"]: x["text"] for x in out.collect()} == want
 
 
+def test_long_lines_with_other_words(spark):
+    """Made-up long lines: some words are replaced, left out or added."""
+    rng = random.Random(3)
+    seen, texts, want = [], [], {}
+    bases = [[f"{rng.choice('abcde')}{rng.randrange(90)}" for _ in range(n)] for n in (18, 20, 21, 40, 74, 76, 99, 101, 130)]
+    for i in range(70):
+        words = list(rng.choice(bases))
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([["new"], ["other"], [], [words[at], "more"]])
+        limits = [(min(len(words), len(x)), x) for x in seen]
+        again = any(distance(words, x) <= (4 if n >= 100 else 3 if n >= 75 else 2) for n, x in limits if n >= 20)
+        again = again or any(distance(" ".join(words), " ".join(x)) <= 1 for n, x in limits if n < 20 and abs(len(words) - len(x)) < 2)
+        seen.append(words)
+        texts.append((i, " ".join(words)))
+        want[i] = int(again)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert 0 < sum(want.values()) < len(want)
+    assert {x["doc_id"]: x["n_removed"] for x in line_dedup.drop_repeated_lines(docs).collect()} == want
+
+
 def test_packing(spark, docs, rows):
     from tokenizers import Tokenizer
 

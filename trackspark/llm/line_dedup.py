@@ -1,5 +1,8 @@
 """Line deduplication: drop lines that repeat an earlier line, up to a few edits.
 
+Edits are counted in characters, and in long lines also in whole words, of which more may differ the longer the
+lines are. For that, a long line has a code with one character for each word.
+
 Equal lines meet by hash. Near-equal ones are found by partition: a line is cut into one segment more than the
 edits allowed, so two lines within that distance share a segment, at a place that their lengths narrow down to a
 few offsets. Lines that share a segment are compared with the earliest of them first, which keeps the work linear
@@ -22,26 +25,65 @@ from trackspark.session import work_dir
 
 @dataclass(frozen=True)
 class LineParams:
-    """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines always stay."""
+    """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines always stay.
+
+    ``word_edits``: pairs of a number of words, rising, and the words that may differ from that length on.
+    """
 
     max_edits: int = 1
     min_chars: int = 30
+    word_edits: tuple[tuple[int, int], ...] = ((20, 2), (75, 3), (100, 4))
+
+
+def word_code(line: Column, min_words: int) -> Column:
+    """One character for each word of a line with at least ``min_words`` words; else the empty string.
+
+    Different words get the same character once in 50,000 times.
+    """
+    words = F.split(line, " ")
+    digits = F.transform(words, lambda x: F.hex(F.pmod(F.xxhash64(x), F.lit(50_000)) + 4096))  # four digits each, below the surrogates
+    return F.when(F.size(words) >= min_words, F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")).otherwise("")
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Keys of all segments by which a line can meet one within ``max_edits``.
+def segment_keys(line: Column, max_edits: int, least: int = 0, below: int | None = None) -> list[Column]:
+    """Keys of all segments by which a line can meet one within ``max_edits``; null where there is none.
 
-    For each possible length of the other line and each of its segments: the substrings of this line where that
-    segment can lie if the edits before and after it stay within the limit.
+    The shorter line of a pair is cut into segments. For each possible length of it and each segment, the longer
+    line has the substrings where that segment can lie if the edits before and after it stay within the limit.
+    Only shorter lines with a length from ``least`` to under ``below`` count.
     """
     size, parts, keys = F.length(line), max_edits + 1, []
-    for longer in range(-max_edits, max_edits + 1):
-        other = size - longer  # the other line's length
+    for longer in range(max_edits + 1):
+        other = size - longer  # the shorter line's length
+        fits = (other >= least) if below is None else (other >= least) & (other < below)
         for i in range(parts):
             start, stop = (F.floor(other * k / parts).cast("int") for k in (i, i + 1))
             for shift in range(max(-i, longer - (max_edits - i)), min(i, longer + (max_edits - i)) + 1):
-                keys.append(F.xxhash64(F.lit(i), other, F.substring(line, start + shift + 1, stop - start)))
-    return F.array_distinct(F.array(*keys))
+                keys.append(F.when(fits, F.xxhash64(F.lit(i), other, F.substring(line, start + shift + 1, stop - start))))
+    return keys
+
+
+def _word_levels(params: LineParams) -> list[tuple[int, int | None, int]]:
+    """Least length, length of the next level, and words that may differ."""
+    ends = [least for least, _ in params.word_edits[1:]] + [None]
+    return [(least, below, edits) for (least, edits), below in zip(params.word_edits, ends)]
+
+
+def _keys(params: LineParams) -> Column:
+    keys = segment_keys(F.col("line"), params.max_edits)
+    for least, below, edits in _word_levels(params):
+        keys += segment_keys(F.col("code"), edits, least, below)
+    return F.array_compact(F.array_distinct(F.array(*keys)))
+
+
+def _is_near(params: LineParams) -> Column:
+    """Whether the lines of a pair are within the distance. Each comparison computes a band only; -1 beyond it."""
+    near = F.levenshtein("one_line", "two_line", params.max_edits) >= 0
+    shorter = F.least(F.length("one_code"), F.length("two_code"))
+    for least, below, edits in _word_levels(params):
+        fits = (shorter >= least) if below is None else (shorter >= least) & (shorter < below)
+        near = near | (fits & (F.levenshtein("one_code", "two_code", edits) >= 0))
+    return near
 
 
 def _lines(docs: DataFrame, params: LineParams) -> DataFrame:
@@ -56,16 +98,15 @@ def _near(pairs: DataFrame, distinct: DataFrame, params: LineParams, path: str)
     pairs.write.parquet(f"{path}-pairs")
     pairs = broadcast_if_small(spark.read.parquet(f"{path}-pairs"))
     for side in ("one", "two"):
-        lines = distinct.select(F.col("hash").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("first", "line")))
+        lines = distinct.select(F.col("hash").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("first", "line", "code")))
         pairs = lines.join(pairs, side) if side == "one" else pairs.join(lines, side)
         pairs.write.parquet(f"{path}-{side}")
         pairs = spark.read.parquet(f"{path}-{side}")
         if side == "one":
             pairs = broadcast_if_small(pairs, 20_000)
-    distance = F.levenshtein("one_line", "two_line", params.max_edits)  # computes a band only; -1 beyond it
     swapped = F.col("two_first") < F.col("one_first")
     early, late = F.when(swapped, F.col("two")).otherwise(F.col("one")), F.when(swapped, F.col("one")).otherwise(F.col("two"))
-    return pairs.select(early.alias("early"), late.alias("late"), (distance >= 0).alias("near"))
+    return pairs.select(early.alias("early"), late.alias("late"), _is_near(params).alias("near"))
 
 
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
@@ -79,10 +120,12 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
 
     lines = _lines(docs, params)
     place = F.struct("doc_id", "version", "pos")
-    distinct = stored("distinct", lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")))
+    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
+    min_words = min((least for least, _ in params.word_edits), default=1 << 30)
+    distinct = stored("distinct", distinct.withColumn("code", word_code(F.col("line"), min_words)))
 
     # Segments that exactly two lines share give a pair at once; the members of larger groups are gathered.
-    keys = distinct.select("hash", F.explode(segment_keys(F.col("line"), params.max_edits)).alias("key"))
+    keys = distinct.select("hash", F.explode(_keys(params)).alias("key"))
     groups = stored("groups", keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("one"), F.max("hash").alias("two")).where("n > 1"))
     crowded = broadcast_if_small(groups.where("n > 2").select("key"))
     crowds = stored("crowds", keys.join(crowded, "key").join(broadcast_if_small(distinct.select("hash", "first")), "hash"))
