@@ -144,8 +144,8 @@ def test_repeated_lines(spark, edits):
     for doc_id, text in texts:
         kept = []
         for line in text.split("\n") if text is not None else ():
-            again = len(line) >= 6 and any(distance(line, x) <= edits for x in seen)
-            seen += [line] if len(line) >= 6 else []
+            again = line != "" and (line in seen or len(line) >= 6 and any(len(x) >= 6 and distance(line, x) <= edits for x in seen))
+            seen.append(line)
             kept += [] if again else [line]
         want[doc_id] = None if text is None else "\n".join(kept)
     docs = spark.createDataFrame(texts, "doc_id long, text string")
@@ -153,6 +153,13 @@ def test_repeated_lines(spark, edits):
     assert {x["doc_id"]: x["text"] for x in out.collect()} == want
 
 
+def test_short_lines(spark):
+    """Equal short lines go, near-equal and blank ones stay."""
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nA"), (2, "All rights reserved.\n\n \nAll rights reserved"), (3, "B\n \nA")], "doc_id long, text string")
+    got = {x["doc_id"]: x["text"] for x in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: "All rights reserved.\n\nA", 2: "\n \nAll rights reserved", 3: "B\n "}
+
+
 def test_long_lines_with_other_words(spark):
     """Made-up long lines: some words are replaced, left out or added."""
     rng = random.Random(3)

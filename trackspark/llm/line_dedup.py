@@ -9,6 +9,7 @@ few offsets. Lines that share a segment are compared with the earliest of them f
 where many lines share one; only lines that this does not settle are then compared with the others.
 
 Lines come in the order of (doc_id, line number), and a line goes if any earlier line is within the distance.
+Short lines go only if they equal an earlier one, and blank lines stay.
 Only DataFrame functions are used.
 """
 
@@ -25,7 +26,7 @@ from trackspark.session import work_dir
 
 @dataclass(frozen=True)
 class LineParams:
-    """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines always stay.
+    """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines repeat only equal ones.
 
     ``word_edits``: pairs of a number of words, rising, and the words that may differ from that length on.
     """
@@ -86,10 +87,10 @@ def _is_near(params: LineParams) -> Column:
     return near
 
 
-def _lines(docs: DataFrame, params: LineParams) -> DataFrame:
-    """The lines long enough to be compared: their hash, and where they stand."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines but blank ones, which set paragraphs apart: their hash, and where they stand."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return lines.where(F.length("line") >= params.min_chars).withColumn("hash", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("hash", F.xxhash64("line"))
 
 
 def _near(pairs: DataFrame, distinct: DataFrame, params: LineParams, path: str) -> DataFrame:
@@ -118,14 +119,14 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    lines = _lines(docs, params)
+    lines = _lines(docs)
     place = F.struct("doc_id", "version", "pos")
     distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
     min_words = min((least for least, _ in params.word_edits), default=1 << 30)
     distinct = stored("distinct", distinct.withColumn("code", word_code(F.col("line"), min_words)))
 
     # Segments that exactly two lines share give a pair at once; the members of larger groups are gathered.
-    keys = distinct.select("hash", F.explode(_keys(params)).alias("key"))
+    keys = distinct.where(F.length("line") >= params.min_chars).select("hash", F.explode(_keys(params)).alias("key"))
     groups = stored("groups", keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("one"), F.max("hash").alias("two")).where("n > 1"))
     crowded = broadcast_if_small(groups.where("n > 2").select("key"))
     crowds = stored("crowds", keys.join(crowded, "key").join(broadcast_if_small(distinct.select("hash", "first")), "hash"))
