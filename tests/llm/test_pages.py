@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
+
 from trackspark.llm import secrets, url_filter, warc
 
 
@@ -26,6 +28,21 @@ def test_archive_round_trip(spark, tmp_path):
     assert (got[1]["record_type"], got[1]["refers_to"], got[2]["record_type"]) == ("revisit", "2", "response")
 
 
+def test_magic_near_a_start():
+    """A made-up member whose header holds the gzip magic, so that its first bytes decode to nothing yet."""
+    members = [warc.make_record("response", f"http://{i}/", str(i), b"text" * 50, {"X-Page-ID": str(i)}) + b"\0" for i in range(3)]
+    members[1] = members[1][:3] + b"\x10" + members[1][4:10] + b"a " + warc.MAGIC + b" b\0" + members[1][10:]
+    for size in (5, 20, 64, 150, 1000):  # bytes of a range; each has the chunks that begin in it
+        rows, at = [], 0
+        for chunk in b"".join(members).split(warc.MAGIC):
+            rows.append({"chunk": chunk, "file": "f", "at": max(0, at - 1) // size * size})
+            at += len(chunk) + len(warc.MAGIC)
+        found = pa.Table.from_batches(warc._members(iter([pa.RecordBatch.from_pylist(rows)]))).to_pylist()
+        cut = [x for x in found if not x["whole"]]
+        mended = warc._mend(pa.Table.from_pylist(cut))["member"].to_pylist() if cut else []
+        assert sorted([x["member"] for x in found if x["whole"]] + mended) == sorted(members)
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("a.net", "/en/", "allow")]
     urls = ["http://A.net/en/1?x", "http://b.a.net/de", "http://ba.net", "x", None, "https://bad.org/y", "https://sub.good.org#://z"]

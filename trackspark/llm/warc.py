@@ -86,12 +86,16 @@ def parse_record(member: bytes) -> dict[str, object] | None:
     }
 
 
-def begins_record(candidate: bytes) -> bool:
-    """Whether bytes that begin with the gzip magic decode to the start of a WARC record."""
+def begins_record(candidate: bytes) -> bool | None:
+    """Whether bytes that begin with the gzip magic decode to the start of a WARC record; None if they are too few."""
+    decoder = zlib.decompressobj(31)
     try:
-        return zlib.decompressobj(31).decompress(candidate[:4096], 5) == b"WARC/"
+        start = decoder.decompress(candidate[:4096], 5)
     except zlib.error:
         return False
+    if len(start) == 5 or decoder.eof or len(candidate) >= 4096:
+        return start == b"WARC/"
+    return None
 
 
 def is_whole(member: bytes) -> bool:
@@ -108,42 +112,67 @@ FRAGMENT = "file string, at long, leads boolean, whole boolean, member binary"
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the chunks of each byte range (file, at) together to members.
+    """Put the chunks of each byte range together to members.
 
-    ``leads``: the bytes begin a record; else they go on with one of an earlier range. ``whole``: none are missing.
+    ``at`` puts the fragments of a file in order. ``leads``: the bytes begin a record; else they go on with one of
+    an earlier range; null if only the next range can tell. ``whole``: none are missing.
     """
-    place, parts, leads = None, [], False
+    place, parts, leads, n = None, [], False, 0
+    waiting: list[bytes] = []  # chunks that are too short to tell whether they begin a record
     for batch in batches:
         rows = []
         for chunk, file, at in zip(batch["chunk"], batch["file"], batch["at"]):
             here, piece = (file.as_py(), at.as_py()), chunk.as_py()
+            if here != place:
+                rows += _last(place, n, leads, parts, waiting)
             if here == place or here[1] > 0:
                 piece = MAGIC + piece  # only a file's first chunk has no magic before it
-            starts = begins_record(piece)
-            if here != place or starts:
-                rows.append((place, leads, b"".join(parts)))
-                place, parts, leads = here, [], starts
-            parts.append(piece)
+            if here != place:
+                place, parts, leads, n, waiting = here, [], False, 0, []
+            waiting.append(piece)
+            while waiting and (starts := begins_record(b"".join(waiting))) is not None:
+                if starts:
+                    rows.append((place[0], place[1] + n, leads, b"".join(parts)))
+                    parts, leads, n = [], True, n + 1
+                parts.append(waiting.pop(0))
         yield _fragments(rows)
-    yield _fragments([(place, leads, b"".join(parts))])
+    yield _fragments(_last(place, n, leads, parts, waiting))
+
+
+def _last(place: tuple[str, int] | None, n: int, leads: bool, parts: list[bytes], waiting: list[bytes]) -> list[tuple[str, int, bool | None, bytes]]:
+    """The fragments that a byte range ends with. Each has bytes of its own, so their places stay below the next range's."""
+    if place is None:
+        return []
+    return [(place[0], place[1] + n + k, known, x) for k, (known, x) in enumerate([(leads, b"".join(parts)), *((None, x) for x in waiting)])]
 
 
-def _fragments(rows: list[tuple[tuple[str, int] | None, bool, bytes]]) -> pa.RecordBatch:
-    rows = [(*place, leads, leads and is_whole(member), member) for place, leads, member in rows if member]
+def _fragments(rows: list[tuple[str, int, bool | None, bytes]]) -> pa.RecordBatch:
+    rows = [(file, at, leads, bool(leads) and is_whole(member), member) for file, at, leads, member in rows if member]
     names = ("file", "at", "leads", "whole", "member")
     types = (pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary())
     return pa.RecordBatch.from_pydict({name: pa.array([x[k] for x in rows], kind) for k, (name, kind) in enumerate(zip(names, types))})
 
 
+def _starts(rows: list[dict[str, object]], i: int) -> bool:
+    """Whether fragment ``i`` begins a record, judged with the ones after it where it is too short."""
+    leads, data = rows[i]["leads"], b""
+    for row in rows[i:]:
+        if leads is not None:
+            break
+        data += row["member"]
+        leads = begins_record(data)
+    return bool(leads)
+
+
 def _mend(table: pa.Table) -> pa.Table:
     """Join the fragments of one file's cut members in the order of the file."""
-    rows = sorted(table.to_pylist(), key=lambda x: (x["at"], x["leads"]))
-    members: list[bytes] = []
-    for row in rows:
-        if row["leads"] or not members:
-            members.append(b"")
-        members[-1] += row["member"]
-    return pa.table({"member": pa.array([x for x in members if is_whole(x)], pa.binary())})
+    rows = sorted(table.to_pylist(), key=lambda x: x["at"])
+    members: list[list[bytes]] = []
+    for i, row in enumerate(rows):
+        if not members or _starts(rows, i):
+            members.append([])
+        members[-1].append(row["member"])
+    return pa.table({"member": pa.array([x for x in map(b"".join, members) if is_whole(x)], pa.binary())})
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
