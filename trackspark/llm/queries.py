@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.llm import decontaminate, line_dedup, packing, quality_rating, quality_rules, secrets, shingle_join, token_counts, url_filter, warc
+from trackspark.llm import alignment, decontaminate, line_dedup, main_text, merkle, packing, quality_rating, quality_rules, secrets, shingle_join, token_counts, url_filter, warc
 from trackspark.session import work_dir
 from trackspark.sources.tables import read_table
 
@@ -90,3 +90,31 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to crawl each page's URL."""
     pages = read_table(spark, base_dir, "pages")
     return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_with_terms(pages, BLOCKED_TERMS))
+
+
+def proved_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether its proof exposes tampering.
+
+    For a fifth of the documents, the proof is tried on a text whose capitals were changed to small letters.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    capitals = "".join(map(chr, range(65, 91)))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    seen = F.when(tampered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    rest = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*rest, "text").alias("leaf"), merkle.row_digest(*rest, seen).alias("seen_leaf"))
+    proved = merkle.build_manifest(leaves, "source", "doc_id").withColumn("folded_root", merkle.fold("seen_leaf", "proof"))
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    return proved.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two vocabularies' tokens correspond in every document, with a digest of the aligned groups."""
+    aligned = alignment.align_documents(read_table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select(F.col("doc_id").cast("long"), *aligned.columns[1:-1], digest)
