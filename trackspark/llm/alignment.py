@@ -120,6 +120,10 @@ class Aligner:
         self.a_bytes = {i: bytes(map(byte.__getitem__, x)) for x, i in vocabulary.items() if all(c in byte for c in x)}
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array([len(x) for x in self.b_bytes])
+        # An id as it stands in the groups: inside its half of a group, at the half's end, and at the part's end.
+        self.names = [f"{i}{end}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for end in (",", "|", ";", "\n")]
         self.forget()
 
     def forget(self) -> None:
@@ -129,44 +133,66 @@ class Aligner:
         self.codes: list[np.ndarray] = []
         self.owners: list[np.ndarray] = []
 
-    def _encode_a(self, part: str) -> list[int]:
+    def _encode_a(self, text: str) -> np.ndarray:
         if self.a.fast:
             try:
-                return self.a.fast.encode_ordinary(part)
+                return self.a.fast.encode_to_numpy(text, disallowed_special=())
             except ValueError:  # such as a million spaces on end
                 pass
-        return self.a.tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(self.a.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Ids of both tokenizers for ``parts`` end to end, and whether their bytes are those of the parts.
+
+        Parts that end in a visible character are encoded together, as they would be in a text.
+        """
+        runs, run = [], []
+        for part in parts:
+            run.append(part)
+            if part[-1:].isspace() or len(run) == 4096:
+                runs.append(" ".join(run))
+                run = []
+        runs += [" ".join(run)] if run else []
+        a = np.concatenate([self._encode_a(" " + x) for x in runs]).astype(np.int64)
+        b = np.array([i for ids in self.b.encode(runs, num_threads=1) for i in ids], np.int64)
+        text = "".join(" " + x for x in runs).encode()
+        return a, b, all(b"".join(map(own.__getitem__, ids.tolist())) == text for own, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+
+    def _names(self, a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray, last: np.ndarray) -> list[str]:
+        """Each part's groups as text. ``last`` says which tokens of B end a part."""
+        ends = [np.append(x[1:] != x[:-1], True) for x in (a_groups, b_groups)]
+        names = np.concatenate([a * 4 + ends[0], b * 4 + np.where(last, 3, 2 * ends[1])])
+        order = np.lexsort((np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a_groups, b_groups])))
+        return "".join(map(self.names.__getitem__, names[order].tolist())).split("\n")[:-1]
 
     def _learn(self, parts: list[str]) -> None:
         """Align parts not known yet, end to end. A part whose bytes the tokens do not give back gets no tokens."""
-        a_ids, b_ids = [self._encode_a(" " + x) for x in parts], self.b.encode(parts, num_threads=1)
-        for k, part in enumerate(parts):
-            text = (" " + part).encode()
-            if b"".join(self.a_bytes[i] for i in a_ids[k]) != text or b"".join(self.b_bytes[i] for i in b_ids[k]) != text:
-                a_ids[k] = b_ids[k] = []
-        a, b = ([i for ids in x for i in ids] for x in (a_ids, b_ids))
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a], dtype=np.int64)
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b], dtype=np.int64)
-        cuts = np.intersect1d(a_ends, b_ends)
-        a_cuts, b_cuts = (np.concatenate([[0], np.searchsorted(x, cuts, "right")]) for x in (a_ends, b_ends))
-        a_names, b_names = list(map(str, a)), list(map(str, b))
-        spans = zip(a_cuts[:-1].tolist(), a_cuts[1:].tolist(), b_cuts[:-1].tolist(), b_cuts[1:].tolist())
-        groups = [f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}" for i, j, k, m in spans]
-
-        own, other, weights = link(a_ends, b_ends, self.kind)
-        codes = _codes(np.array(a, np.int64)[own], np.array(b, np.int64)[other])
-        a_edges, b_edges = (np.concatenate([[0], np.cumsum([len(ids) for ids in x])]).astype(np.int64) for x in (a_ids, b_ids))
-        group_edges, link_edges = np.searchsorted(a_cuts[1:], a_edges, "right"), np.searchsorted(own, a_edges)
+        a, b, same = self._encode(parts)
+        if not same:
+            good = {x for x in parts if self._encode([x])[2]}
+            bad = [x for x in parts if x not in good]
+            self.known.update(zip(bad, range(len(self.known), len(self.known) + len(bad))))
+            self.sizes = np.concatenate([self.sizes, np.zeros((len(bad), 6), np.int64)])
+            self.groups += [""] * len(bad)
+            parts = [x for x in parts if x in good]
+            if not parts:
+                return
+            a, b, _ = self._encode(parts)
+        ends = np.cumsum([len(x.encode()) + 1 for x in parts])
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        own, other, _ = link(a_ends, b_ends, self.kind)
+        codes = _codes(a[own], b[other])
+        edges = [np.concatenate([[0], np.searchsorted(x, ends, "right")]) for x in (a_ends, b_ends, cuts, a_ends[own])]
         sums = np.zeros((len(own) + 1, 2), np.int64)
         if self.pairs:
             counts, best = self.pairs.look_up(codes)
             np.cumsum(np.stack([best, counts], 1), axis=0, out=sums[1:])
-        sizes = [np.diff(x) for x in (a_edges, b_edges, group_edges, link_edges)]
+            self.groups += self._names(a, b, np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends), np.isin(b_ends, ends, assume_unique=True))
         self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-        self.owners.append(len(self.sizes) + np.repeat(np.arange(len(parts)), sizes[3]))
+        self.owners.append(len(self.sizes) + np.repeat(np.arange(len(parts)), np.diff(edges[3])))
         self.codes.append(codes)
-        self.sizes = np.concatenate([self.sizes, np.column_stack([*sizes, np.diff(sums[link_edges], axis=0)])])
-        self.groups += [";".join(groups[i:j]) for i, j in zip(group_edges[:-1].tolist(), group_edges[1:].tolist())]
+        self.sizes = np.concatenate([self.sizes, np.column_stack([*map(np.diff, edges), np.diff(sums[edges[3]], axis=0)])])
 
     def parts(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's parts; none for a text that is null or empty, or that its tokens do not give back."""
