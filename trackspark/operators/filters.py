@@ -1,14 +1,17 @@
 """Dashboard filters: a type set and closed ranges on distance, gain and duration.
 
-A single filter becomes one Column predicate. A table of saved filters is matched against
-the summary with an equi-join on (type, distance bucket) followed by the exact range tests,
-so no filter is paired with activities of other types or far-off distances.
+A single filter becomes one Column predicate. For a table of saved filters, lists of selected
+activities come from an equi-join on (type, distance bucket) followed by the exact range tests.
+Counts and sums come from totals over a grid of the measures, without a row per selected activity.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,95 +79,112 @@ def _filter_types(filters: DataFrame) -> DataFrame:
     return filters.select("*", F.explode(F.array_distinct("activity_types")).alias("activity_type")).drop("activity_types")
 
 
-def clamped_floor(x: Column, lo: float, hi: float) -> Column:
-    """floor(x) as a long, with x first clamped to [lo, hi] so huge bounds cannot overflow."""
-    return F.floor(F.least(F.greatest(x, F.lit(float(lo))), F.lit(float(hi)))).cast("long")
+#: The measures that filters limit, with the columns that hold each range.
+RANGES = {
+    "total_distance_km": ("distance_km_min", "distance_km_max"),
+    "total_dplus_m": ("dplus_m_min", "dplus_m_max"),
+    "duration_heures": ("duration_h_min", "duration_h_max"),
+}
 
 
-def _bucket_range(lo: Column, hi: Column, width: float, bmin: int, bmax: int) -> Column:
-    """Bucket ids a closed range [lo, hi] touches, clipped to the occupied buckets; empty if lo > hi."""
-    a = clamped_floor(lo / F.lit(width), bmin, bmax + 1)
-    b = clamped_floor(hi / F.lit(width), bmin - 1, bmax)
-    return F.when((lo <= hi) & (a <= b), F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
+def _splits(values: DataFrame, columns: list[str], buckets: int) -> dict[str, list[float]]:
+    """Edges that cut each column into at most ``buckets`` buckets of about as many rows, whatever its values are."""
+    probabilities = [k / buckets for k in range(1, buckets)]
+    found = values.approxQuantile(columns, probabilities, 0.25 / buckets) if probabilities else [[] for _ in columns]
+    return {c: [float("-inf"), *(sorted(set(x)) or [0.0]), float("inf")] for c, x in zip(columns, found)}
 
 
-def select_for_filters(summary: DataFrame, filters: DataFrame, distance_bucket_km: float = 5.0) -> DataFrame:
+def _bucketed(df: DataFrame, splits: dict[str, list[float]], names: dict[str, str]) -> DataFrame:
+    """Add the bucket of each column in ``names`` (column: new name); the splits are those of the measure it belongs to."""
+    pairs = [(c, out, splits[c]) for c, out in names.items()]
+    step = Bucketizer(splitsArray=[x[2] for x in pairs], inputCols=[x[0] for x in pairs], outputCols=[x[1] for x in pairs], handleInvalid="keep")
+    return step.transform(df)
+
+
+def _measured(summary: DataFrame) -> DataFrame:
+    """Activities that a filter can select: those with a type and all three measures."""
+    return summary.where(" AND ".join(f"{c} IS NOT NULL" for c in ("activity_type", *RANGES)))
+
+
+def _by_distance(filters: DataFrame, splits: dict[str, list[float]], bucket: str) -> DataFrame:
+    """One row per filter, chosen type and distance bucket that the filter's range touches."""
+    low, high = RANGES["total_distance_km"]
+    edges = splits["total_distance_km"]
+    f = _filter_types(filters).where(" AND ".join(f"{lo} <= {hi}" for lo, hi in RANGES.values()))
+    f = _bucketed(f, {low: edges, high: edges}, {low: "_from", high: "_to"})
+    return f.withColumn(bucket, F.explode(F.sequence(F.col("_from").cast("int"), F.col("_to").cast("int")).cast("array<double>"))).drop("_from", "_to")
+
+
+def _passes() -> Column:
+    """All three exact range tests."""
+    return reduce(and_, (F.col(c).between(F.col(lo), F.col(hi)) for c, (lo, hi) in RANGES.items()))
+
+
+def select_for_filters(summary: DataFrame, filters: DataFrame, buckets: int = 64) -> DataFrame:
     """All (filter, activity) pairs where the activity passes every condition of the filter.
 
     Activities join filters on type and on a distance bucket the filter's range touches;
-    the exact closed-range tests follow. Rows carry the activity's summary values.
+    the exact closed-range tests follow. Buckets hold about as many activities each, so an
+    activity of absurd length adds nothing to the work. Rows carry the activity's summary values.
     """
-    s = summary.where(
-        F.col("activity_type").isNotNull() & F.col("total_distance_km").isNotNull()
-        & F.col("total_dplus_m").isNotNull() & F.col("duration_heures").isNotNull()
-    ).withColumn("_b", F.floor(F.col("total_distance_km") / F.lit(distance_bucket_km)).cast("long"))
-    lim = s.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()
-    f = _filter_types(filters)
-    if lim["lo"] is None:
-        return s.join(f.limit(0), "activity_type").select(SELECTED_COLUMNS)
-    f = f.withColumn("_b", F.explode(_bucket_range(F.col("distance_km_min"), F.col("distance_km_max"), distance_bucket_km, lim["lo"], lim["hi"])))
-    j = s.join(f, ["activity_type", "_b"])
-    cond = (
-        F.col("total_distance_km").between(F.col("distance_km_min"), F.col("distance_km_max"))
-        & F.col("total_dplus_m").between(F.col("dplus_m_min"), F.col("dplus_m_max"))
-        & F.col("duration_heures").between(F.col("duration_h_min"), F.col("duration_h_max"))
-    )
-    return j.where(cond).select(SELECTED_COLUMNS)
+    s = _measured(summary)
+    splits = _splits(s, ["total_distance_km"], buckets)
+    joined = _bucketed(s, splits, {"total_distance_km": "_b"}).join(_by_distance(filters, splits, "_b"), ["activity_type", "_b"])
+    return joined.where(_passes()).select(SELECTED_COLUMNS)
 
 
-def range_pass_counts(values: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
-                      max_buckets: int = 100_000) -> DataFrame:
+def selection_totals(summary: DataFrame, filters: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per filter and short type with selected activities: their number, sums of the measures, and whether one is located.
+
+    Activities are added up once per cell of a grid over type, distance, gain and duration. A filter takes the totals
+    of the cells that lie inside its ranges, and only activities of the cells that its ranges cut are tested one by
+    one. ``buckets`` per measure: by default their number grows with the activities so that both parts stay small.
+    """
+    s = _measured(summary)
+    buckets = buckets or min(200, max(2, round((2 * s.count()) ** 0.25)))
+    cell = {c: f"_cell{k}" for k, c in enumerate(RANGES)}
+    splits = _splits(s, list(RANGES), buckets)
+    s = _bucketed(s, splits, cell)
+    keys = ["activity_type", *cell.values()]
+    one = [F.lit(1).cast("long").alias("activities"), *RANGES, (F.col("lat_start").isNotNull() & F.col("lon_start").isNotNull()).alias("located")]
+    sums = [F.sum(c).alias(c) for c in ("activities", *RANGES)] + [F.max("located").alias("located")]
+    spans = [f(c).alias(f"{c}_{f.__name__}") for c in RANGES for f in (F.min, F.max)]
+    cells = s.select(*keys, *one).groupBy(*keys).agg(*sums, *spans)
+    touched = cells.join(_by_distance(filters, splits, cell["total_distance_km"]), ["activity_type", cell["total_distance_km"]])
+    touched = touched.where(reduce(and_, ((F.col(f"{c}_max") >= F.col(lo)) & (F.col(f"{c}_min") <= F.col(hi)) for c, (lo, hi) in RANGES.items())))
+    inside = reduce(and_, ((F.col(f"{c}_min") >= F.col(lo)) & (F.col(f"{c}_max") <= F.col(hi)) for c, (lo, hi) in RANGES.items()))
+    whole = touched.where(inside).select("filter_id", "activity_type", "activities", *RANGES, "located")
+    cut = touched.where(~inside).select("filter_id", *keys, *(x for pair in RANGES.values() for x in pair))
+    tested = s.join(cut, keys).where(_passes()).select("filter_id", "activity_type", *one)
+    return whole.unionByName(tested).groupBy("filter_id", "activity_type").agg(*sums)
+
+
+def range_pass_counts(values: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str, buckets: int = 1000) -> DataFrame:
     """For each range row (``filter_id``, ``lo``, ``hi``): how many non-null values lie in [lo, hi].
 
-    Values are bucketed; whole buckets inside the range are counted from a prefix-sum table
-    (at most ``max_buckets`` rows), and only the two edge buckets are matched value by value.
+    Values are cut into buckets of about equal counts. Whole buckets inside the range are counted from a running
+    total with one row per bucket, and only the two buckets at the range's ends are matched value by value.
     """
-    v = values.select(F.col(value).alias("v")).where(F.col("v").isNotNull())
-    lim = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    v = values.select(F.col(value).alias("v")).where("v IS NOT NULL")
+    splits = _splits(v, ["v"], buckets)["v"]
+    v = _bucketed(v, {"v": splits}, {"v": "_b"})
     r = ranges.select("filter_id", F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
-    if lim["lo"] is None:
-        return r.select("filter_id", F.lit(0).cast("long").alias("passes"))
-    width = max((lim["hi"] - lim["lo"]) / max_buckets, 1e-9)
-    origin = lim["lo"]
-
-    def bucket(c: Column) -> Column:
-        return clamped_floor((c - F.lit(origin)) / F.lit(width), -1, max_buckets + 1)
-
-    v = v.withColumn("_b", bucket(F.col("v")))
-    top = v.agg(F.max("_b")).first()[0]
-    dense = (
-        v.sparkSession.range(0, top + 1).withColumnRenamed("id", "_b")
-        .join(v.groupBy("_b").count(), "_b", "left")
-        .withColumn("cum", F.sum(F.coalesce(F.col("count"), F.lit(0))).over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
-        .select("_b", "cum")
-    )
-    valid = r.where(F.col("_lo") <= F.col("_hi"))
-    bl, bh = bucket(F.col("_lo")), bucket(F.col("_hi"))
-    # Whole buckets strictly between the two edge buckets.
-    inner_lo = F.least(F.greatest(bl, F.lit(-1)), F.lit(top))
-    inner_hi = F.least(F.greatest(bh - 1, F.lit(-1)), F.lit(top))
-    q = valid.select("filter_id", "_lo", "_hi", inner_lo.alias("_qa"), inner_hi.alias("_qb"), bl.alias("_bl"), bh.alias("_bh"))
-    ca = dense.select(F.col("_b").alias("_qa"), F.col("cum").alias("_ca"))
-    cb = dense.select(F.col("_b").alias("_qb"), F.col("cum").alias("_cb"))
-    inner = (
-        q.join(F.broadcast(ca), "_qa", "left").join(F.broadcast(cb), "_qb", "left")
-        .select("filter_id", F.when(F.col("_bh") - F.col("_bl") >= 2,
-                                    F.coalesce(F.col("_cb"), F.lit(0)) - F.coalesce(F.col("_ca"), F.lit(0))).otherwise(F.lit(0)).alias("inner"))
-    )
-    edges = q.select("filter_id", "_lo", "_hi", F.explode(F.array_distinct(F.array("_bl", "_bh"))).alias("_b"))
-    edge = (
-        edges.join(v, "_b").where(F.col("v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy("filter_id").agg(F.count(F.lit(1)).alias("edge"))
-    )
-    out = (
-        r.select("filter_id").join(inner, "filter_id", "left").join(edge, "filter_id", "left")
-        .select("filter_id", (F.coalesce(F.col("inner"), F.lit(0)) + F.coalesce(F.col("edge"), F.lit(0))).cast("long").alias("passes"))
-    )
-    return out
-
-
-def rejection_counts(summary: DataFrame, filters: DataFrame, selected: DataFrame) -> DataFrame:
-    """Per filter: activities, how many fail each condition on its own, and how many pass all."""
+    valid = _bucketed(r.where("_lo <= _hi"), {"_lo": splits, "_hi": splits}, {"_lo": "_bl", "_hi": "_bh"})
+    # One row per bucket, the empty ones included.
+    every = values.sparkSession.range(len(splits)).select(F.col("id").cast("double").alias("_b"))
+    upto = F.sum(F.coalesce("count", F.lit(0))).over(Window.orderBy("_b"))
+    total = every.join(v.groupBy("_b").count(), "_b", "left").select("_b", upto.alias("upto"))
+    first, last = (F.broadcast(total.select(F.col("_b").alias(b), F.col("upto").alias(n))) for b, n in (("_bl", "_n0"), ("_last", "_n1")))
+    between = valid.where("_bh - _bl >= 2").withColumn("_last", F.col("_bh") - 1).join(first, "_bl").join(last, "_last")
+    ends = valid.select("filter_id", "_lo", "_hi", F.explode(F.array_distinct(F.array("_bl", "_bh"))).alias("_b"))
+    tested = ends.join(v.groupBy("_b", "v").count(), "_b").where("v BETWEEN _lo AND _hi")
+    parts = between.select("filter_id", (F.col("_n1") - F.col("_n0")).alias("n")).unionByName(tested.select("filter_id", F.col("count").alias("n")))
+    counts = parts.groupBy("filter_id").agg(F.sum("n").alias("n"))
+    return r.select("filter_id").join(counts, "filter_id", "left").select("filter_id", F.coalesce("n", F.lit(0)).cast("long").alias("passes"))
+
+
+def rejection_counts(summary: DataFrame, filters: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per filter: activities, how many fail each condition on its own, and how many pass all (from ``selection_totals``)."""
     total = summary.count()
     type_n = summary.groupBy("activity_type").agg(F.count(F.lit(1)).alias("_n"))
     type_pass = _filter_types(filters.select("filter_id", "activity_types")).join(type_n, "activity_type").groupBy("filter_id").agg(
@@ -172,7 +192,7 @@ def rejection_counts(summary: DataFrame, filters: DataFrame, selected: DataFrame
     dist = range_pass_counts(summary, "total_distance_km", filters, "distance_km_min", "distance_km_max").withColumnRenamed("passes", "_dp")
     gain = range_pass_counts(summary, "total_dplus_m", filters, "dplus_m_min", "dplus_m_max").withColumnRenamed("passes", "_gp")
     dur = range_pass_counts(summary, "duration_heures", filters, "duration_h_min", "duration_h_max").withColumnRenamed("passes", "_up")
-    sel = selected.groupBy("filter_id").agg(F.count(F.lit(1)).alias("_sel"))
+    sel = totals.groupBy("filter_id").agg(F.sum("activities").alias("_sel"))
     n = F.lit(total).cast("long")
 
     def z(c: str) -> Column:

@@ -1,7 +1,7 @@
 """Dashboard reports over selected activities: KPIs, type shares, histograms and top lists.
 
-Per-filter reports take the (filter, activity) pairs of ``select_for_filters``; the
-single-selection versions take the summary rows of one filter.
+Per-filter counts and sums take the totals of ``selection_totals``, other per-filter reports the
+(filter, activity) pairs of ``select_for_filters``; the single-selection versions take the summary rows of one filter.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from trackspark.functions import format_fixed
 
-UNKNOWN_TYPE = "Inconnu"
-
 
 def kpis(selected: DataFrame) -> DataFrame:
     """Count, kilometres, gain and hours of one selection; sums over nothing are 0."""
@@ -33,9 +31,10 @@ def type_totals(selected: DataFrame) -> DataFrame:
     return selected.groupBy("activity_type").agg(*_kpi_aggs())
 
 
-def filter_kpis(filters: DataFrame, selected: DataFrame) -> DataFrame:
-    """KPIs for every filter, zeros for filters that select nothing."""
-    per = selected.groupBy("filter_id").agg(*_kpi_aggs())
+def filter_kpis(filters: DataFrame, totals: DataFrame) -> DataFrame:
+    """KPIs for every filter, zeros for filters that select nothing. ``totals``: see ``filters.selection_totals``."""
+    sums = {"activities": "activities", "total_distance_km": "total_km", "total_dplus_m": "total_dplus_m", "duration_heures": "total_hours"}
+    per = totals.groupBy("filter_id").agg(*(F.sum(c).alias(name) for c, name in sums.items()))
     return filters.select("filter_id").join(per, "filter_id", "left").select(
         "filter_id",
         F.coalesce(F.col("activities"), F.lit(0)).cast("long").alias("activities"),
@@ -54,10 +53,9 @@ def kpi_text(kpi: DataFrame) -> DataFrame:
     )
 
 
-def type_counts(selected: DataFrame) -> DataFrame:
+def type_counts(totals: DataFrame) -> DataFrame:
     """Per filter and short type: count and position, most frequent first, ties by name."""
-    c = selected.groupBy("filter_id", F.coalesce(F.col("activity_type"), F.lit(UNKNOWN_TYPE)).alias("activity_type")).agg(
-        F.count(F.lit(1)).alias("count"))
+    c = totals.select("filter_id", "activity_type", F.col("activities").alias("count"))
     w = Window.partitionBy("filter_id").orderBy(F.desc("count"), F.asc("activity_type"))
     return c.withColumn("position", F.row_number().over(w).cast("int"))
 

@@ -7,7 +7,6 @@ directory (``trackspark.session.work_dir``).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from trackspark.operators.points import coerce_points
 from trackspark.operators.summary import summarize_activities
 from trackspark.params import EnrichParams
 from trackspark.schemas import ENRICHED, ENRICHED_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
-from trackspark.session import use_utc, work_dir
+from trackspark.session import table_path, use_utc, work_dir
 from trackspark.sources import csv_files
 from trackspark.sources.tables import read_table, spread
 
@@ -51,8 +50,9 @@ _BUILT: dict[tuple, Built] = {}
 
 
 def _input_signature(spark: SparkSession, base_dir: str) -> tuple:
-    files = read_table(spark, base_dir, "track_points").inputFiles()
-    return tuple(sorted(files)), tuple(os.path.getmtime(f[5:] if f.startswith("file:") else f) if (f.startswith("file:") or f.startswith("/")) else 0 for f in sorted(files))
+    """Name, time and size of each file of the export, on any storage; the files' contents are not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, "track_points"))
+    return tuple(sorted(map(tuple, listing.select("path", "modificationTime", "length").collect())))
 
 
 def build_summary(spark: SparkSession, base_dir: str, params: EnrichParams = EnrichParams(), reuse: bool = True) -> Built:

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.operators import clusters, insights
-from trackspark.plans.activities import SUMMARY_CTE, TYPED_POINTS_CTE, ENRICHED_CTE, build_summary, load_points
+from trackspark.operators import clusters, efforts, insights, tracks
+from trackspark.plans.activities import SUMMARY_CTE, TYPED_POINTS_CTE, ENRICHED_CTE, build_summary, load_points, write_read
 from trackspark.session import work_dir
 
 
@@ -29,6 +29,20 @@ def merged_track_activities(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.merged_tracks(load_points(spark, base_dir), work_dir(spark, "merged-tracks"))
 
 
+def best_efforts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per activity, the shortest time over 1, 5 and 10 kilometres anywhere along its way."""
+    built = build_summary(spark, base_dir)
+    best = efforts.best_efforts(built.enriched, work_dir(spark, "efforts"))
+    types = built.summary.select("file_name", "activity_type")
+    return best.join(types, "file_name").select("file_name", "target_m", "activity_type", "seconds", "start_time")
+
+
+def repaired_track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary of every real track of the export, written: shared names apart, repeated exports counted once."""
+    path = work_dir(spark, "repaired")
+    return write_read(tracks.summarize_tracks(load_points(spark, base_dir), path), f"{path}/summary")
+
+
 def gain_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per activity, total smoothed gain for no smoothing and windows 3, 5, 7 and 9."""
     return insights.gain_by_window(load_points(spark, base_dir), work_dir(spark, "gain-sensitivity"))

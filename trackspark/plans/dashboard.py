@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators import filters as flt
 from trackspark.operators import reports as rep
-from trackspark.operators.routes import route_points, route_polylines
+from trackspark.operators.routes import route_points, route_polylines, trace_id
 from trackspark.operators.summary import activity_types, filter_bounds, overall_totals
 from trackspark.params import ReportParams
 from trackspark.plans.activities import SUMMARY_CTE, Built, build_summary
@@ -94,6 +94,12 @@ def _filtered(spark: SparkSession, base_dir: str) -> tuple[Built, DataFrame, Dat
     return built, filters, flt.select_for_filters(built.summary, filters)
 
 
+def _totals(spark: SparkSession, base_dir: str) -> tuple[Built, DataFrame, DataFrame]:
+    built = build_summary(spark, base_dir)
+    filters = read_table(spark, base_dir, "filter_states")
+    return built, filters, flt.selection_totals(built.summary, filters)
+
+
 def filtered_activities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (saved filter, selected activity) pair."""
     _, _, sel = _filtered(spark, base_dir)
@@ -102,17 +108,14 @@ def filtered_activities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filter, how many activities each condition rejects on its own."""
-    built, filters, sel = _filtered(spark, base_dir)
-    return flt.rejection_counts(built.summary, filters, sel)
+    built, filters, totals = _totals(spark, base_dir)
+    return flt.rejection_counts(built.summary, filters, totals)
 
 
 def selection_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filter, whether it selects anything and whether anything selected has a start position."""
-    _, filters, sel = _filtered(spark, base_dir)
-    per = sel.groupBy("filter_id").agg(
-        F.lit(True).alias("has_activities"),
-        F.max(F.col("lat_start").isNotNull() & F.col("lon_start").isNotNull()).alias("has_located"),
-    )
+    _, filters, totals = _totals(spark, base_dir)
+    per = totals.groupBy("filter_id").agg(F.lit(True).alias("has_activities"), F.max("located").alias("has_located"))
     return filters.select("filter_id").join(per, "filter_id", "left").select(
         "filter_id", F.coalesce("has_activities", F.lit(False)).alias("has_activities"),
         F.coalesce("has_located", F.lit(False)).alias("has_located"),
@@ -121,8 +124,8 @@ def selection_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filtered_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four headline figures for every saved filter."""
-    _, filters, sel = _filtered(spark, base_dir)
-    return rep.filter_kpis(filters, sel)
+    _, filters, totals = _totals(spark, base_dir)
+    return rep.filter_kpis(filters, totals)
 
 
 def kpi_display_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,14 +135,12 @@ def kpi_display_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filter, selected activities of each short type, most frequent first."""
-    _, _, sel = _filtered(spark, base_dir)
-    return rep.type_counts(sel)
+    return rep.type_counts(_totals(spark, base_dir)[2])
 
 
 def type_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filter, each short type's share of the selection."""
-    _, _, sel = _filtered(spark, base_dir)
-    return rep.type_shares(rep.type_counts(sel))
+    return rep.type_shares(type_counts(spark, base_dir))
 
 
 def distance_histogram(spark: SparkSession, base_dir: str, bins: int = P.histogram_bins) -> DataFrame:
@@ -176,6 +177,14 @@ def filtered_longest_activities(spark: SparkSession, base_dir: str) -> DataFrame
     return top.select("filter_id", *LONGEST_COLUMNS)
 
 
+def per_filter_route_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per filter, every point of its ``trace_limit`` longest activities, with the activity's rank and totals."""
+    top = filtered_longest_activities(spark, base_dir).withColumn("trace_id", trace_id())
+    points = build_summary(spark, base_dir).enriched.select("file_name", "point_idx", "lat", "lon", "time")
+    return top.join(points, "file_name").select(
+        "filter_id", "rank", "trace_id", "file_name", "track_id", "point_idx", "lat", "lon", "time", "total_distance_km", "total_dplus_m", "activity_type")
+
+
 # Reports the nightly refresh precomputes, by table name.
 REFRESH_REPORTS = {
     "activity_types": activity_type_list,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -174,6 +174,27 @@ def athlete_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def storage_folder_summary(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """The activity summary per athlete of a storage folder of GPX files, subfolders included, written to ``target``/summary.
+
+    The athlete is the second part of a file's path below ``folder``. Files of one athlete that share a base name make
+    one activity; ``track_id`` numbers an athlete's activities by name. Documents that cannot be read are listed in
+    ``target``/quarantine. Nothing may be stored at ``target`` yet.
+    """
+    use_utc(spark)
+    root = folder.split(":", 1)[-1].strip("/")
+    below = F.col("path").substr(F.locate(root, F.col("path")) + len(root) + 1, F.length("path"))
+    parsed = gpx.parse_documents(gpx.gpx_documents(gpx.read_gpx_folder(spark, folder).withColumn("path", below)))
+    gpx.quarantined(parsed).write.parquet(f"{target}/quarantine")
+    points = measure_fixes(gpx.flatten_fixes(parsed)).withColumn("athlete", F.try_element_at(F.split("source_path", "/"), F.lit(2)))
+    points.write.parquet(f"{target}/points")
+    lines = as_export_lines(spark.read.parquet(f"{target}/points"))
+    keys = ("athlete", "file_name")
+    summary = summarize_activities(enrich_points(lines, f"{target}/enriched", keys=keys, tiebreak=EXPORT_ORDER), keys)
+    # Activities are numbered by athlete and name.
+    first = F.min("track_id").over(Window.partitionBy("athlete"))
+    summary.withColumn("track_id", F.col("track_id") - first).write.parquet(f"{target}/summary")
+    return spark.read.parquet(f"{target}/summary").select("athlete", *SUMMARY_COLUMNS)
 
 
 def export_points_csv(points: DataFrame, path: str) -> None:
