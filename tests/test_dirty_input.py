@@ -34,6 +34,13 @@ def test_escaped_text_beside_a_speed(spark, note):
     assert gpx.flatten_fixes(parsed(spark, document(SPEED.format(note)))).first()["sensor_speed"] == 3.5
 
 
+def test_speed_is_a_grandchild(spark):
+    """Not a child of the extensions, and not a grandchild's own child."""
+    deep = "<a:x><a:y><a:velocity_smooth>7</a:velocity_smooth></a:y></a:x>"
+    docs = parsed(spark, document(deep), document("<a:velocity_smooth>7</a:velocity_smooth>"), document(SPEED.format("") + deep))
+    assert {x["source_path"]: x["sensor_speed"] for x in gpx.flatten_fixes(docs).collect()} == {"0.gpx": None, "1.gpx": None, "2.gpx": 3.5}
+
+
 def test_text_after_the_root_is_not_xml(spark):
     docs = parsed(spark, document(), document(after="text"), document(after="<gpx></gpx>"), document(after="\n<!-- end -->\n"))
     assert {x["source_path"]: x["reason"] for x in gpx.quarantined(docs).collect()} == {"1.gpx": "xml", "2.gpx": "xml"}
@@ -52,10 +59,33 @@ def test_damaged_member_is_kept_and_reported(spark):
     content[37:60] = b"\xff" * 23  # inside the first member's compressed data
     members = archives.archive_members(spark.createDataFrame([("a.zip", content)], "path string, content binary"))
     docs = gpx.parse_documents(gpx.gpx_documents(archives.member_documents(archives.unpack_gpx(members))))
-    assert [(x["file_name"], x["reason"]) for x in gpx.quarantined(docs).collect()] == [("a.zip!/bad.gpx".split("/")[-1], "damaged")]
+    assert [(x["file_name"], x["length"], x["reason"]) for x in gpx.quarantined(docs).collect()] == [("bad.gpx", 2000, "damaged")]
     assert gpx.flatten_fixes(docs).count() == 1
 
 
+def test_inventory_of_unusual_archives(spark):
+    """An archive without entries opens, and a damaged member keeps its listed size."""
+    empty, damaged = io.BytesIO(), io.BytesIO()
+    zipfile.ZipFile(empty, "w").close()
+    with zipfile.ZipFile(damaged, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("bad.gpx", os.urandom(50) * 40)
+    content = bytearray(damaged.getvalue())
+    content[37:60] = b"\xff" * 23
+    table = spark.createDataFrame([("e.zip", bytearray(empty.getvalue())), ("d.zip", content), ("x.zip", bytearray(b"no"))], "path string, content binary")
+    got = archives.inventory(table, archives.archive_members(table, unpack=False)).collect()
+    assert sorted(map(tuple, got)) == [("d.zip", True, 1, 1, 0, 2000), ("e.zip", True, 0, 0, 0, 0), ("x.zip", False, 0, 0, 0, 0)]
+
+
+def test_csv_fields_with_line_breaks(spark, tmp_path):
+    rows = [(0, 'a\n"b"', "1"), (1, "c", "x\n\ny"), (2, "d\r", None), (3, "e", "f")]
+    table = spark.createDataFrame(rows, "k int, x string, y string")
+    csv_files.write_single_csv(table, ["x", "y"], str(tmp_path / "one.csv"), [table.k.asc()])
+    back = csv_files.read_numbered_lines(spark, str(tmp_path / "one.csv"), table.select("x", "y").schema).orderBy("line_no").collect()
+    assert list(map(tuple, back)) == [(2, *rows[0][1:]), (4, *rows[1][1:]), (7, *rows[2][1:]), (8, *rows[3][1:])]
+    csv_files.write_csv_folder(table, str(tmp_path / "t"))
+    assert sorted(map(tuple, csv_files.read_csv_folder(spark, str(tmp_path / "t"), table.schema).collect())) == rows
+
+
 def test_times_need_a_date_and_a_clock_time(spark):
     use_utc(spark)
     rows = spark.createDataFrame([("10:00:00",), ("2023",), ("2023-05-01T10:00Z",), ("2023-05-01T12:00+02:00",)], "t string")

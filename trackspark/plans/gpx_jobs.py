@@ -50,9 +50,16 @@ def ingest_documents(docs: DataFrame) -> DataFrame:
     return measure_fixes(gpx.flatten_fixes(gpx.parse_documents(docs)))
 
 
-def write_points(points: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Overwrite a fresh point table folder with ``points`` and return the stored table."""
-    return write_read(points, f"{work_dir(spark, name)}/points")
+def ingest(docs: DataFrame, name: str) -> DataFrame:
+    """Write the point table of ``docs``, and beside it the quarantine of those that cannot be read. Returns the points.
+
+    The parsed documents are stored first, so each is parsed once.
+    """
+    folder = work_dir(docs.sparkSession, name)
+    parsed = write_read(gpx.parse_documents(docs).drop("content", "text"), f"{folder}/parsed")
+    bad = write_read(gpx.quarantined(parsed), f"{folder}/quarantine")
+    log.info("GPX documents: %d, of which %d cannot be read", parsed.count(), bad.count())
+    return write_read(measure_fixes(gpx.flatten_fixes(parsed)), f"{folder}/points")
 
 
 def gpx_document_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,33 +74,32 @@ def gpx_parse_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gpx_folder_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folder GPX documents to the written point table; logs the number of documents read."""
-    docs = folder_documents(spark, base_dir)
-    points = write_points(ingest_documents(docs), spark, "folder-ingest")
-    log.info("GPX documents read: %d", docs.count())
-    return points
+    return ingest(folder_documents(spark, base_dir), "folder-ingest")
 
 
 def unpack_gpx_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """GPX members of the ZIP exports with their bytes; logs archives that do not open."""
-    members = arc.archive_members(archive_table(spark, base_dir))
-    return arc.unpack_gpx(members)
+    """GPX members of the ZIP exports with their bytes; a table beside them lists archives that do not open."""
+    archives, folder = archive_table(spark, base_dir), work_dir(spark, "archives")
+    closed = arc.archive_members(archives, unpack=False).where("NOT opens").select("archive_path")
+    log.info("archives that do not open: %d, see %s", write_read(closed, f"{folder}/unopened").count(), folder)
+    return arc.unpack_gpx(arc.archive_members(archives)).drop("size")
 
 
 def archive_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ZIP export: does it open, and how many GPX and other members it holds."""
     archives = archive_table(spark, base_dir)
-    return arc.inventory(archives, arc.archive_members(archives))
+    return arc.inventory(archives, arc.archive_members(archives, unpack=False))
 
 
 def gpx_archive_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """ZIP exports to the written point table, source_path being 'archive!/member'."""
-    return write_points(ingest_documents(archive_documents(spark, base_dir)), spark, "archive-ingest")
+    return ingest(archive_documents(spark, base_dir), "archive-ingest")
 
 
 def gpx_all_sources_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folder documents and archive members together in one written point table."""
     docs = folder_documents(spark, base_dir).unionByName(archive_documents(spark, base_dir))
-    return write_points(ingest_documents(docs), spark, "all-ingest")
+    return ingest(docs, "all-ingest")
 
 
 def malformed_gpx_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,22 +111,23 @@ def malformed_gpx_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_gpx_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base names shared by several GPX files, with how many distinct contents they carry."""
-    docs = folder_documents(spark, base_dir)
-    g = docs.groupBy("file_name").agg(
+    docs = folder_documents(spark, base_dir).select("file_name", "source_path", "content")
+    shared = docs.groupBy("file_name").count().where("count > 1").select("file_name")
+    g = docs.join(shared, "file_name").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("sources"),
         F.count_distinct(F.sha2("content", 256), F.octet_length("content")).alias("distinct_contents"),
         F.array_sort(F.collect_list("source_path")).alias("paths"),
     )
-    return g.where(F.col("sources") >= 2)
+    return g
 
 
 def gpx_document_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents and bytes found in the folder listing and in the archives."""
-    folder = folder_listing(spark, base_dir).where(has_gpx_extension("path")).select(F.lit("folder").alias("source"), "content")
-    members = unpack_gpx_archives(spark, base_dir).select(F.lit("archive").alias("source"), "content")
+    folder = folder_listing(spark, base_dir).where(has_gpx_extension("path")).select(F.lit("folder").alias("source"), F.octet_length("content").alias("size"))
+    members = arc.archive_members(archive_table(spark, base_dir), unpack=False).where("is_gpx").select(F.lit("archive").alias("source"), "size")
     sources = folder.sparkSession.createDataFrame([("folder",), ("archive",)], "source string")
     per = folder.unionByName(members).groupBy("source").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum(F.octet_length("content")).alias("bytes"))
+        F.count(F.lit(1)).alias("documents"), F.sum("size").alias("bytes"))
     return sources.join(per, "source", "left").select(
         "source", F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackspark.operators.ordered import POSITION
+from trackspark.operators.scans import LAST, SUM, running
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -49,8 +52,11 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header under an explicit schema; a missing path is an error."""
-    return spark.read.options(**READ_OPTIONS).option("header", "true").schema(schema).csv(path)
+    """Read CSV files with a header under an explicit schema; a missing path is an error.
+
+    Fields may hold line breaks, so each part file is read by one task.
+    """
+    return spark.read.options(**READ_OPTIONS).option("header", "true").option("multiLine", "true").schema(schema).csv(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -88,13 +94,26 @@ def write_single_csv(df: DataFrame, columns: list[str], path: str, order: list[C
     fs.delete(parts_path, True)
 
 
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records whose quoted fields hold line breaks; files without such fields pass through."""
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    if lines.where(odd == 1).isEmpty():
+        return lines
+    # A line begins a record if the lines before it hold an even number of quotes.
+    counted = running(lines.withColumn(POSITION, F.col("line_no")), {"quotes": (SUM, odd)})
+    begins = (F.col("quotes") - odd) % 2 == 0
+    records = running(counted, {"record": (LAST, F.when(begins, F.col("line_no")))}).groupBy("record")
+    joined = records.agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("all"))
+    return joined.select(F.col("record").alias("line_no"), F.array_join(F.transform("all", lambda x: x["value"]), "\n").alias("value"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file's data lines with ``line_no``, the line's number in the file (header is 1).
+    """Read a CSV file's records with ``line_no``, the number of the record's first line in the file (header is 1).
 
     Lines are numbered from each split's start offset and the line counts of earlier
     splits (one small row per split), so a large file is read in parallel.
     """
-    text = spark.read.text(path).select(
+    text = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_mid"))
     counts = text.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0"))
     rows = sorted((r["_block"], r["_n"]) for r in counts.select("_block", "_n").collect())
@@ -109,5 +128,6 @@ def read_numbered_lines(spark: SparkSession, path: str, schema: StructType) -> D
         .withColumn("line_no", F.col("_before") + F.col("_mid") - F.col("_mid0") + 1)
         .where(F.col("line_no") > 1)
     )
+    numbered = _joined_records(numbered.select("line_no", "value"))
     parsed = numbered.select("line_no", F.from_csv("value", schema.simpleString(), READ_OPTIONS).alias("r"))
     return parsed.select("line_no", "r.*")

@@ -19,7 +19,7 @@ from trackspark.sources.tables import spread
 # Speed readings are elements whose tag contains 'velocity_smooth' inside a child of <extensions>. The
 # extensions come as text whose escaped characters are already decoded, so they need not be XML any more.
 CHILD_PATTERN = r"(?s)<([\w:.\-]+)(?:\s[^>]*)?(?<!/)>(.*?)</\1\s*>"
-SPEED_PATTERN = r"<(?:[\w.\-]+:)?[\w.\-]*velocity_smooth[\w.\-]*(?:\s[^>]*)?(?<!/)>([^<]*)</"
+SPEED_PATTERN = r"^<(?:[\w.\-]+:)?[\w.\-]*velocity_smooth[\w.\-]*(?:\s[^>]*)?>([^<]*)</"
 # Anything but comments and processing instructions after the root element.
 AFTER_ROOT_PATTERN = r"(?s)</(?:[\w.\-]+:)?gpx\s*>\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*(?:[^\s<]|<[^!?])"
 
@@ -37,14 +37,17 @@ def read_gpx_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def gpx_documents(listing: DataFrame) -> DataFrame:
-    """GPX rows of a folder listing: (source_path, file_name, content, text).
+    """GPX rows of a folder listing: (source_path, file_name, content, text, length).
 
     Only paths ending in '.gpx' (any case) are kept. ``text`` is the content decoded as
     UTF-8 without a leading byte-order mark, or null when the bytes are not valid UTF-8.
     """
+    size = F.octet_length("content")
+    if "length" in listing.columns:  # known even where the bytes could not be unpacked
+        size = F.coalesce(size, "length")
     return listing.where(has_gpx_extension("path")).select(
         F.col("path").alias("source_path"), base_name("path").alias("file_name"), "content",
-        decode_utf8("content").alias("text"),
+        decode_utf8("content").alias("text"), size.cast("long").alias("length"),
     )
 
 
@@ -68,7 +71,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 def sensor_speed(extensions: Column) -> Column:
     """Last numeric speed reading under a point's <extensions>, or null."""
     children = F.regexp_extract_all(extensions, F.lit(CHILD_PATTERN), F.lit(2))
-    found = F.flatten(F.transform(children, lambda child: F.regexp_extract_all(child, F.lit(SPEED_PATTERN), F.lit(1))))
+    elements = F.flatten(F.transform(children, lambda child: F.regexp_extract_all(child, F.lit(CHILD_PATTERN), F.lit(0))))
+    found = F.transform(elements, lambda element: F.regexp_extract(element, SPEED_PATTERN, 1))
     return F.when(extensions.contains("velocity_smooth"), last_number(found))
 
 
@@ -108,9 +112,9 @@ def flatten_fixes(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """Documents that cannot be read: (source_path, file_name, length, reason)."""
+    """Documents that cannot be read: (source_path, file_name, length, reason); see ``parse_documents`` for the reasons."""
     return rows_where(parsed, F.col("reason").isNotNull(), [
-        F.col("source_path"), F.col("file_name"), F.octet_length("content").cast("long").alias("length"), F.col("reason")])
+        F.col("source_path"), F.col("file_name"), F.col("length"), F.col("reason")])
 
 
 def document_quality(parsed: DataFrame) -> DataFrame:
