@@ -20,10 +20,10 @@ from trackspark.schemas import ENRICHED_COLUMNS
 from trackspark.session import work_dir
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 8, 50])
-def test_enrichment_independent_of_chunking(spark, chunk_rows):
+@pytest.mark.parametrize("chunk_rows,level_chunks", [(3, 7), (8, 1000), (50, 2)])
+def test_enrichment_independent_of_chunking(spark, chunk_rows, level_chunks):
     base = scale_dir("sf0.001")
-    params = EnrichParams(chunk_rows=chunk_rows)
+    params = EnrichParams(chunk_rows=chunk_rows, level_chunks=level_chunks)
     df = enrich_points(load_points(spark, base), work_dir(spark, "test-chunks"), params, partitions=5)
     assert_same_rows(df.select(ENRICHED_COLUMNS), duck(base).execute(POINTS_ENRICHMENT_SQL).fetchall())
 

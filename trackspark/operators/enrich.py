@@ -12,7 +12,7 @@ activity is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -22,13 +22,13 @@ from trackspark.operators.ordered import (
     POSITION,
     WINDOW_CHUNK,
     ChunkedRows,
-    chunk_size,
     chunked,
     framed_median,
     group_starts,
     positioned,
     same_key_lead,
 )
+from trackspark.operators.scans import LAST, SUM, carried
 from trackspark.params import EnrichParams
 
 # Gains are summed as exact decimals, so totals do not depend on how rows are chunked.
@@ -55,7 +55,7 @@ def order_and_chunk(points: DataFrame, work_path: str, keys: list[str], tiebreak
                     halo_before: int, halo_after: int, params: EnrichParams, partitions: int | None = None) -> ChunkedRows:
     """Range-sort the points by activity order, store them, and cut them into chunks."""
     pos, total = positioned(points, order or activity_order(keys, tiebreak), f"{work_path}/ordered", partitions)
-    chunk = chunk_size(total, params.chunk_rows, params.max_chunks, halo_before + halo_after)
+    chunk = max(params.chunk_rows, halo_before + halo_after, 1)
     return chunked(pos, total, chunk, halo_before, halo_after)
 
 
@@ -110,14 +110,17 @@ def _enrich_chunks(cr: ChunkedRows, key: Column, half: int, params: EnrichParams
         F.max(F.when(first, F.col("_start"))).alias("last_start"),
         F.sum(step).alias("total"),
     )
-    carry = _chunk_carry(cr, stats)
+    stats.write.mode("overwrite").parquet(f"{path}-chunks")
+    carry = _chunk_carry(cr.rows.sparkSession.read.parquet(f"{path}-chunks"), params.level_chunks)
+    if cr.chunks <= params.level_chunks:
+        carry = F.broadcast(carry)
     st = F.coalesce(F.col("_start"), F.col("start_in"))
     point_idx = F.col(POSITION) - st["g"]
     visible_home = F.col("_start").isNotNull() & F.col("_start")["home"]
     cum = F.when(visible_home, F.col("_S") - F.col("_start")["s"]).otherwise(F.col("gain_in") + F.col("_S"))
     elapsed = F.when(st["has2"], elapsed_seconds(st["t0"], F.col("time"))).otherwise(point_idx.cast("double"))
     res = (
-        home.join(F.broadcast(carry), WINDOW_CHUNK, "left")
+        home.join(carry, WINDOW_CHUNK, "left")
         .withColumn("track_id", (F.col("starts_before") + F.col("_nstarts") - 1).cast("long"))
         .withColumn("point_idx", point_idx.cast("long"))
         .withColumn("dplus_cum_m", cum.cast("double"))
@@ -128,26 +131,14 @@ def _enrich_chunks(cr: ChunkedRows, key: Column, half: int, params: EnrichParams
     return res.drop("_key", "_first", "_S", "_start", "_nstarts", "starts_before", "start_in", "gain_in", WINDOW_CHUNK, HOME)
 
 
-def _chunk_carry(cr: ChunkedRows, stats: DataFrame) -> DataFrame:
-    """Per chunk: starts before it, the last group start before it, and that group's gain so far.
-
-    One row per chunk (at most ``max_chunks`` rows), so the table is broadcast.
-    """
-    cw = Window.orderBy(WINDOW_CHUNK)
-    prior = cw.rowsBetween(Window.unboundedPreceding, -1)
-    upto = cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.coalesce(F.col("total"), F.lit(0).cast(GAIN_DECIMAL))
-    c = (
-        cr.chunk_ids()
-        .join(stats, WINDOW_CHUNK, "left")
-        .withColumn("_T", F.sum(total).over(upto))
-        .withColumn("_a", F.last(F.when(F.col("n_starts") > 0, F.struct(
-            (total - F.col("last_start")["s"]).alias("tail"), F.col("_T").alias("T"))), ignorenulls=True).over(upto))
-        .withColumn("_out", F.col("_a")["tail"] + F.col("_T") - F.col("_a")["T"])
-    )
-    return c.select(
-        WINDOW_CHUNK,
-        F.coalesce(F.sum("n_starts").over(prior), F.lit(0)).alias("starts_before"),
-        F.last("last_start", ignorenulls=True).over(prior).alias("start_in"),
-        F.lag("_out").over(cw).alias("gain_in"),
-    )
+def _chunk_carry(stats: DataFrame, level_chunks: int) -> DataFrame:
+    """Per chunk: starts before it, the last group start before it, and that group's gain so far."""
+    sums = stats.select(WINDOW_CHUNK, F.col("n_starts").alias("starts_before"), F.col("last_start").alias("start_in"), F.col("total").alias("gain_before"))
+    before = carried(sums, {"starts_before": SUM, "start_in": LAST, "gain_before": SUM}, WINDOW_CHUNK, level_chunks)
+    earlier = [F.coalesce(c, F.lit(0)).alias(c) for c in ("starts_before", "gain_before")]
+    both = stats.join(before.select(WINDOW_CHUNK, "start_in", *earlier), WINDOW_CHUNK)
+    # What the group that a chunk ends with has gained there, and the gain of all chunks up to then.
+    open_group = F.struct((F.col("total") - F.col("last_start")["s"]).alias("own"), (F.col("gain_before") + F.col("total")).alias("upto"))
+    last = carried(both.select(WINDOW_CHUNK, F.when(F.col("n_starts") > 0, open_group).alias("last")), {"last": LAST}, WINDOW_CHUNK, level_chunks)
+    gain_in = F.col("last.own") + F.col("gain_before") - F.col("last.upto")
+    return both.join(last, WINDOW_CHUNK).select(WINDOW_CHUNK, "starts_before", "start_in", gain_in.alias("gain_in"))

@@ -9,8 +9,7 @@ across partitions), each row gets its global position ``g``, and the ordered row
 into equal chunks of ``chunk`` positions. Windows run per chunk, with a few halo rows copied
 from the neighbouring chunks so that frames and lags near a chunk edge see their true
 neighbours. Values that carry across chunk edges (running sums, the start of the group that
-spans the edge) go through a table with one row per chunk, whose size is bounded by the
-chunk count and is therefore safe to broadcast.
+spans the edge) go through a table with one row per chunk (see ``operators.scans``).
 """
 
 from __future__ import annotations
@@ -23,18 +22,21 @@ from pyspark.sql import functions as F
 POSITION = "g"
 WINDOW_CHUNK = "wc"
 HOME = "home"
+#: About this many rows make a partition of a large sort.
+SORT_ROWS = 2_000_000
 
 
 def positioned(df: DataFrame, order: list[Column], path: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Write ``df`` sorted by ``order`` (a total order) to ``path`` and add its position ``g``.
 
-    The sort is a range shuffle, so no key is confined to one partition. Each partition's
+    The sort is a range shuffle, so no key is confined to one partition. The number of partitions grows with the
+    rows, unless ``partitions`` is given. Each partition's
     row count is collected (one small row per partition) to turn positions inside a
     partition into global positions. Writing the sorted rows cuts the lineage and fixes the
     partition boundaries for every later use.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // SORT_ROWS)
     pid = F.spark_partition_id()
     srt = (
         df.repartitionByRange(n, *order)
@@ -78,17 +80,6 @@ class ChunkedRows:
     def running(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def chunk_ids(self) -> DataFrame:
-        """One row per chunk id, 0 to chunks - 1."""
-        spark = self.rows.sparkSession
-        return spark.range(self.chunks).withColumnRenamed("id", WINDOW_CHUNK)
-
-
-def chunk_size(total: int, chunk_rows: int, max_chunks: int, halo: int) -> int:
-    """Rows per chunk: at least ``chunk_rows`` and the halo, and few enough chunks to broadcast."""
-    need = -(-total // max_chunks) if total else 1
-    return max(chunk_rows, need, halo, 1)
-
 
 def chunked(pos: DataFrame, total: int, chunk: int, before: int, after: int) -> ChunkedRows:
     """Assign positioned rows to chunks and add the halo copies."""

@@ -24,14 +24,14 @@ def _join(kind: str, earlier: Column, own: Column) -> Column:
     return F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0)) if kind == SUM else F.coalesce(own, earlier)
 
 
-def _before(totals: DataFrame, kinds: dict[str, str], key: str, rows: int) -> DataFrame:
+def carried(totals: DataFrame, kinds: dict[str, str], key: str, rows: int) -> DataFrame:
     """For each row of ``totals``, in the order of ``key``, what all rows before it add up to."""
     if totals.count() <= rows:
         order = Window.orderBy(key)
         return totals.select(key, *(_over(kind, F.col(c), order, -1).alias(c) for c, kind in kinds.items()))
     upper, order = f"{key}_", Window.partitionBy(f"{key}_").orderBy(key)
     grouped = totals.withColumn(upper, F.floor(F.col(key) / rows))
-    earlier = _before(_totals(grouped, {c: F.col(c) for c in kinds}, kinds, upper, key), kinds, upper, rows)
+    earlier = carried(_totals(grouped, {c: F.col(c) for c in kinds}, kinds, upper, key), kinds, upper, rows)
     inside = grouped.select(key, upper, *(_over(kind, F.col(c), order, -1).alias(c) for c, kind in kinds.items()))
     earlier = earlier.select(upper, *(F.col(c).alias(f"{c}_") for c in kinds))
     return inside.join(earlier, upper).select(key, *(_join(kind, F.col(f"{c}_"), F.col(c)).alias(c) for c, kind in kinds.items()))
@@ -50,7 +50,7 @@ def running(rows: DataFrame, values: dict[str, tuple[str, Column]], chunk_rows:
     kinds, columns = ({c: x[k] for c, x in values.items()} for k in (0, 1))
     chunked = rows.withColumn("_chunk", F.floor(F.col(POSITION) / chunk_rows))
     order = Window.partitionBy("_chunk").orderBy(POSITION)
-    earlier = _before(_totals(chunked, columns, kinds, "_chunk", POSITION), kinds, "_chunk", level_rows)
+    earlier = carried(_totals(chunked, columns, kinds, "_chunk", POSITION), kinds, "_chunk", level_rows)
     earlier = earlier.select("_chunk", *(F.col(c).alias(f"_earlier_{c}") for c in kinds))
     own = [_over(kind, columns[c], order, -1 if kind == BEFORE else 0).alias(f"_own_{c}") for c, kind in kinds.items()]
     joined = chunked.select("*", *own).join(earlier, "_chunk", "left")

@@ -26,7 +26,7 @@ class EnrichParams:
     max_step_m: float = 200.0  # distance steps above this count as 0 (inclusive limit)
     local_zone: str = "Europe/Paris"  # zone of the calendar date column
     chunk_rows: int = 20_000  # rows per chunk of the ordered scan
-    max_chunks: int = 100_000  # upper bound on chunks, so per-chunk tables stay broadcastable
+    level_chunks: int = 100_000  # chunks whose carried values one task adds up; with more there are more levels
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackspark.operators.ingest import measure_fixes
+from trackspark.plans.activities import write_read
 from trackspark.plans.gpx_jobs import summarise_ingested
 from trackspark.schemas import INGESTED_COLUMNS
 from trackspark.session import use_utc, work_dir
@@ -24,6 +25,10 @@ from trackspark.sources import gpx
 from trackspark.streaming import summary_store
 
 BATCH = "batch"
+STORED = (
+    "source_path string, file_name string, track_idx int, segment_idx int, point_seq int, activity_type string, lat double, lon double, "
+    f"altitude_m double, distance_m double, dplus_m_cum double, speed_kmh double, time timestamp, {summary_store.PART} int, {BATCH} long"
+)
 
 # The binaryFile source's fixed columns; a streaming source needs them stated.
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -70,15 +75,20 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
+def _all_points(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The points of all batches, none if no document had any."""
+    return spark.read.schema(STORED).parquet(paths.points)
+
+
 def ingest_batch(listing: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
     """Parse one batch of landed files into the point table and set aside unreadable ones.
 
-    Returns the batch's stored points.
+    The parsed documents are stored first, so each is parsed once. Returns the batch's stored points.
     """
-    parsed = gpx.parse_documents(gpx.gpx_documents(listing))
+    folder = work_dir(listing.sparkSession, f"parsed-{batch_id}")
+    parsed = write_read(gpx.parse_documents(gpx.gpx_documents(listing)).drop("content", "text"), folder)
     _write_batch(gpx.quarantined(parsed), paths.quarantine, batch_id)
-    _write_batch(measure_fixes(gpx.flatten_fixes(parsed)), paths.points, batch_id)
-    return listing.sparkSession.read.parquet(f"{paths.points}/{BATCH}={batch_id}")
+    return summary_store.write_parted(measure_fixes(gpx.flatten_fixes(parsed)), f"{paths.points}/{BATCH}={batch_id}")
 
 
 def start_gpx_ingest(spark: SparkSession, landing_dir: str, paths: StreamPaths, files_per_batch: int | None = None,
@@ -99,9 +109,8 @@ def update_summary(spark: SparkSession, batch_points: DataFrame, batch_id: int,
     Version ``batch_id + 1`` of the summary is written from the highest committed version
     below it, so re-running a batch rewrites the same version.
     """
-    touched = batch_points.select("file_name").distinct()
-    so_far = spark.read.parquet(paths.points).where(F.col(BATCH) <= batch_id)
-    points = so_far.join(touched, "file_name", "left_semi").select(INGESTED_COLUMNS)
+    so_far = _all_points(spark, paths).where(F.col(BATCH) <= batch_id)
+    points = summary_store.rows_of(so_far, batch_points).select(INGESTED_COLUMNS)
     folder = work_dir(spark, f"stream-summary-{batch_id}")
     _, fresh = summarise_ingested(points, folder)
     earlier = [v for v in summary_store.committed_versions(spark, paths.summary) if v <= batch_id]
@@ -125,4 +134,4 @@ def start_summary_updates(spark: SparkSession, landing_dir: str, paths: StreamPa
 
 def stored_points(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every point the stream has written so far."""
-    return spark.read.parquet(paths.points).select(INGESTED_COLUMNS)
+    return _all_points(spark, paths).select(INGESTED_COLUMNS)
