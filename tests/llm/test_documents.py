@@ -205,10 +205,24 @@ def test_packing(spark, docs, rows):
 
 def test_spliced_token_counts(rows):
     counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), chunk=50, overlap=8)
-    texts = [text[:20_000] for _, text in rows if text] + [" " * 300, "a  b\n c" * 90]
+    texts = [text[:20_000] for _, text in rows if text] + [" " * 300, "a  b\n c" * 90, "▁a ▁▁b▁ c" * 50]
     assert counter.counts(texts) == [len(x) for x in counter.encode(texts)]
 
 
+def test_token_counts(spark):
+    """Nulls, sizes in bytes and the limit; a column named like a result does not matter."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [None, "", "é ü", "<s> plain", "ab ▁c " * 15_000]
+    docs = spark.createDataFrame([(i, x, 0) for i, x in enumerate(texts)], "doc_id long, text string, n_tokens int")
+    model = SentencePieceProcessor(model_file=path)
+    sizes = [len(model.encode(x or "")) for x in texts]
+    want = [(i, len((x or "").encode()), n, n > 4) for i, (x, n) in enumerate(zip(texts, sizes))]
+    assert sorted(map(tuple, token_counts.count_tokens(docs, path, limit=4).collect())) == want
+    assert token_counts.count_tokens(docs.where("false"), path).count() == 0
+
+
 def test_ratings_on_held_out_texts(spark, tables):
     """Fit on half of the labelled documents, rate the other half."""
     docs, labels = (spark.read.parquet(f"{tables}/sf0.1/{x}.parquet") for x in ("documents", "labels"))

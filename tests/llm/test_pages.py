@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 
 import pyarrow as pa
 
@@ -26,6 +27,17 @@ def test_archive_round_trip(spark, tmp_path):
         assert (got[page_id]["payload_length"], got[page_id]["payload_digest"]) == (len(data), hashlib.sha1(data).hexdigest())
         assert bytes(got[page_id]["payload"]) == (b"" if page_id == 1 else data)
     assert (got[1]["record_type"], got[1]["refers_to"], got[2]["record_type"]) == ("revisit", "2", "response")
+    (tmp_path / "named").mkdir()
+    for k, file in enumerate((tmp_path / "archives").glob("part-*")):
+        shutil.copy(file, tmp_path / "named" / f"{k}.warc.gz")
+    named = warc.read_archives(spark, str(tmp_path / "named"))
+    assert {int(x["page_id"]): x["payload_digest"] for x in named.collect()} == {k: x["payload_digest"] for k, x in got.items()}
+
+
+def test_damage_shows_in_the_digest():
+    member = warc.make_record("response", "u", "1", b"as written", {"WARC-Payload-Digest": "sha1:0", "X-Payload-Length": "3"})
+    record = warc.parse_record(member)
+    assert (record["payload_digest"], record["payload_length"]) == (hashlib.sha1(b"as written").hexdigest(), 10)
 
 
 def test_magic_near_a_start():

@@ -52,6 +52,7 @@ class TokenCounter:
 
     def spliced(self, text: str) -> int:
         """Tokens of a huge text, from overlapping chunks."""
+        text = text.replace(SPACE, " ")  # the model takes both for the same, but offsets need the bytes of one
         start, total = 0, 0
         at, before, n = self._boundaries(text[: self.chunk])
         base, stop = 0, min(len(text), self.chunk)  # base: bytes of the text before the current chunk

@@ -78,11 +78,13 @@ def parse_record(member: bytes) -> dict[str, object] | None:
         return None
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
     body = body[: int(fields.get("Content-Length", 0))]
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or hashlib.sha1(body).hexdigest()
+    digest, size = hashlib.sha1(body).hexdigest(), len(body)
+    if fields.get("WARC-Type") == "revisit":  # the payload is stored elsewhere
+        digest, size = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), int(fields.get("X-Payload-Length", 0))
     return {
         "record_type": fields.get("WARC-Type"), "target_uri": fields.get("WARC-Target-URI"), "record_id": fields.get("WARC-Record-ID"),
         "refers_to": fields.get("X-Refers-To-Page-ID"), "payload_digest": digest,
-        "payload_length": int(fields.get("X-Payload-Length", len(body))), "page_id": fields.get("X-Page-ID"), "payload": body,
+        "payload_length": size, "page_id": fields.get("X-Page-ID"), "payload": body,
     }
 
 
@@ -186,8 +188,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Where a false magic lies in the record that a byte range ends in, the rest of that record comes with the
     next range. Such fragments, about one in 16 million bytes times the share of cut records, are joined by file.
+
+    Digest and length are those of the payload as read; revisit records have none and give those of their headers.
+    Spark does not cut files named ``.gz`` into ranges, so one task streams through each of them.
     """
-    chunks = spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
+    # Without a stand-in for the codec of that ending, such files would arrive unpacked and without members.
+    raw = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"}
+    # Hadoop's client library reads the second name, its other builds the first.
+    raw |= {f"{x}io.compress.passthrough.extension": ".gz" for x in ("", "org.apache.hadoop.shaded.")}
+    chunks = spark.read.options(**raw).option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
     ranges = chunks.select(F.col("value").cast("binary").alias("chunk"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
     stored = work_dir(spark, "warc-members")
     small_batches(ranges).mapInArrow(_members, FRAGMENT).write.parquet(stored)
