@@ -180,3 +180,16 @@ def untimed(summary: DataFrame, enriched: DataFrame) -> DataFrame:
     counts = enriched.groupBy("file_name").agg(F.count(F.lit(1)).alias("points"))
     return summary.where(F.col("duration_heures").isNull()).join(counts, "file_name").select(
         "file_name", "track_id", "activity_type", "points", "total_distance_km", "total_dplus_m")
+
+
+def speed_profile(enriched: DataFrame, summary: DataFrame, stop_below_kmh: float = 1.0) -> DataFrame:
+    """Per activity, its points, those that move, and exact 10th, 50th and 90th percentiles of their speed.
+
+    Points are first counted by speed, of which there are few, so a huge activity does not load one task.
+    """
+    counts = enriched.groupBy("file_name", "speed_kmh").agg(F.count(F.lit(1)).alias("n"))
+    moving = F.col("speed_kmh") >= stop_below_kmh
+    speeds = F.percentile(F.when(moving, F.col("speed_kmh")), [0.1, 0.5, 0.9], F.col("n")).alias("q")
+    per = counts.groupBy("file_name").agg(F.sum("n").alias("points"), F.coalesce(F.sum(F.when(moving, F.col("n"))), F.lit(0)).alias("moving_points"), speeds)
+    quantiles = [F.col("q")[k].alias(name) for k, name in enumerate(("q10_kmh", "q50_kmh", "q90_kmh"))]
+    return summary.join(per, "file_name").select("file_name", "track_id", "activity_type", "points", "moving_points", *quantiles)

@@ -37,6 +37,12 @@ def best_efforts(spark: SparkSession, base_dir: str) -> DataFrame:
     return best.join(types, "file_name").select("file_name", "target_m", "activity_type", "seconds", "start_time")
 
 
+def segment_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per activity, how fast it went while moving."""
+    built = build_summary(spark, base_dir)
+    return insights.speed_profile(built.enriched, built.summary)
+
+
 def repaired_track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The summary of every real track of the export, written: shared names apart, repeated exports counted once."""
     path = work_dir(spark, "repaired")
@@ -180,3 +186,17 @@ WHERE rank <= 10"""
 UNTIMED_ACTIVITIES_SQL = f"""WITH {SUMMARY_CTE}, counts AS (SELECT file_name, count(*) AS points FROM enriched GROUP BY file_name)
 SELECT file_name, track_id, activity_type, points, total_distance_km, total_dplus_m
 FROM summary JOIN counts USING (file_name) WHERE duration_heures IS NULL"""
+
+SEGMENT_SPEED_PROFILE_SQL = f"""WITH {SUMMARY_CTE}
+SELECT file_name, any_value(s.track_id) AS track_id, any_value(s.activity_type) AS activity_type, count(*) AS points,
+  count(*) FILTER (speed_kmh >= 1) AS moving_points, quantile_cont(speed_kmh, 0.1) FILTER (speed_kmh >= 1) AS q10_kmh,
+  quantile_cont(speed_kmh, 0.5) FILTER (speed_kmh >= 1) AS q50_kmh, quantile_cont(speed_kmh, 0.9) FILTER (speed_kmh >= 1) AS q90_kmh
+FROM enriched JOIN summary s USING (file_name) GROUP BY file_name"""
+
+BEST_EFFORTS_SQL = f"""WITH {SUMMARY_CTE}, ways AS (
+  SELECT file_name, time, sum(CAST(round(coalesce(distance_step_m, 0) * 100) AS BIGINT)) OVER (PARTITION BY file_name ORDER BY point_idx) AS way
+  FROM enriched WHERE time IS NOT NULL)
+SELECT a.file_name, target_m, s.activity_type, (epoch_us(b.time) - epoch_us(a.time)) / 1e6 AS seconds, a.time AS start_time
+FROM ways a JOIN ways b USING (file_name) CROSS JOIN (VALUES (1000), (5000), (10000)) t(target_m) JOIN summary s USING (file_name)
+WHERE b.way - a.way >= 100 * target_m
+QUALIFY row_number() OVER (PARTITION BY a.file_name, target_m ORDER BY b.time - a.time, a.time) = 1"""

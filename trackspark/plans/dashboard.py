@@ -339,3 +339,8 @@ SELECT * EXCLUDE (map_points) FROM (SELECT filter_id, CAST(row_number() OVER (PA
 FILTERED_LONGEST_ACTIVITIES_SQL = f"""WITH {_SELECTED}
 SELECT * EXCLUDE (trace_limit) FROM (SELECT filter_id, CAST(row_number() OVER (PARTITION BY filter_id ORDER BY total_distance_km DESC, track_id) AS INTEGER) AS rank,
   file_name, track_id, activity_type, total_distance_km, total_dplus_m, trace_limit FROM selected) WHERE rank <= trace_limit"""
+
+PER_FILTER_ROUTE_POINTS_SQL = f"""WITH {_SELECTED}
+SELECT filter_id, rank, concat(file_name, '_', t.track_id) AS trace_id, file_name, t.track_id, point_idx, lat, lon, time, total_distance_km, total_dplus_m, t.activity_type
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY filter_id ORDER BY total_distance_km DESC, track_id) AS INTEGER) AS rank FROM selected) t
+JOIN enriched USING (file_name) WHERE rank <= trace_limit"""
