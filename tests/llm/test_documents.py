@@ -160,6 +160,13 @@ def test_short_lines(spark):
     assert got == {1: "All rights reserved.\n\nA", 2: "\n \nAll rights reserved", 3: "B\n "}
 
 
+def test_code_keeps_its_lines(spark):
+    code = "def f(x):\n    if x:\n        return 0\n}\n} else if (a) {\n# the end"
+    docs = spark.createDataFrame([(i, f"{code}\nAll rights reserved.\nNumber {i}") for i in range(5)], "doc_id long, text string")
+    out = line_dedup.drop_repeated_lines(docs, line_dedup.LineParams(short_lines=line_dedup.SENTENCES)).collect()
+    assert {x["doc_id"]: x["text"] for x in out} == {i: f"{code}\n{'' if i else 'All rights reserved.' + chr(10)}Number {i}" for i in range(5)}
+
+
 def test_long_lines_with_other_words(spark):
     """Made-up long lines: some words are replaced, left out or added."""
     rng = random.Random(3)

@@ -24,16 +24,22 @@ from trackspark.llm.sized import broadcast_if_small
 from trackspark.session import work_dir
 
 
+#: Three words or more that begin with a letter, end like a sentence and hold no signs of code.
+SENTENCES = r"^\p{L}[^;{}()=]* [^;{}()=]* [^;{}()=]*[.!?]$"
+
+
 @dataclass(frozen=True)
 class LineParams:
     """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines repeat only equal ones.
 
+    ``short_lines``: pattern of the shorter lines that may go at all. With ``SENTENCES``, code keeps its short lines.
     ``word_edits``: pairs of a number of words, rising, and the words that may differ from that length on.
     """
 
     max_edits: int = 1
     min_chars: int = 30
     word_edits: tuple[tuple[int, int], ...] = ((20, 2), (75, 3), (100, 4))
+    short_lines: str = "."
 
 
 def word_code(line: Column, min_words: int) -> Column:
@@ -142,7 +148,8 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
     more = _near(rest, distinct, params, f"{path}/rest").where("near").select(F.col("late").alias("hash"))
 
     gone = near.union(more).distinct().withColumn("near", F.lit(True))
-    judged = stored("judged", distinct.select("hash", "first", "n").join(gone, "hash", "left").where("near OR n > 1"))
+    equal = (F.col("n") > 1) & ((F.length("line") >= params.min_chars) | F.col("line").rlike(params.short_lines))
+    judged = stored("judged", distinct.select("hash", "first", equal.alias("equal")).join(gone, "hash", "left").where("near OR equal"))
     spots = lines.select("hash", "doc_id", "version", "pos").join(broadcast_if_small(judged), "hash").where(F.col("near").isNotNull() | (place != F.col("first")))
     return spots.select("doc_id", "version", "pos")
 

@@ -56,7 +56,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents without lines that repeat an earlier line of the corpus."""
-    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    params = line_dedup.LineParams(short_lines=line_dedup.SENTENCES)
+    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"), params).select("doc_id", "n_lines", "n_removed", "text")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
