@@ -30,7 +30,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without repeated lines. A document that held nothing else goes."""
-    out = line_dedup.drop_repeated_lines(docs).where("n_removed = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
+    params = line_dedup.LineParams(short_lines=line_dedup.SENTENCES)  # code keeps its short lines
+    out = line_dedup.drop_repeated_lines(docs, params).where("n_removed = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
     size = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
     return out.select(*(size.alias(x) if x == "n_chars" else x for x in docs.columns))
 
