@@ -188,6 +188,18 @@ def test_long_lines_with_other_words(spark):
     assert {x["doc_id"]: x["n_removed"] for x in line_dedup.drop_repeated_lines(docs).collect()} == want
 
 
+def test_lines_that_share_a_half(spark):
+    """Made-up lines with one common half, some of them near copies of a line that is not the earliest."""
+    rng = random.Random(5)
+    head = "".join(rng.choice("abcdef") for _ in range(40))
+    tails = ["".join(rng.choice("uvwxyz") for _ in range(40)) for _ in range(150)]
+    lines = [head + x for x in tails] + [head + x[:9] + "-" + x[10:] for x in tails[100:]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for depth in (0, 3):
+        out = line_dedup.drop_repeated_lines(docs, line_dedup.LineParams(depth=depth)).collect()
+        assert {x["doc_id"] for x in out if x["n_removed"]} == set(range(150, 200))
+
+
 def test_packing(spark, docs, rows):
     from tokenizers import Tokenizer
 

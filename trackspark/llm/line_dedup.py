@@ -1,12 +1,14 @@
 """Line deduplication: drop lines that repeat an earlier line, up to a few edits.
 
-Edits are counted in characters, and in long lines also in whole words, of which more may differ the longer the
-lines are. For that, a long line has a code with one character for each word.
+Edits are counted in characters, and in long lines in whole words, of which more may differ the longer the lines
+are.
 
 Equal lines meet by hash. Near-equal ones are found by partition: a line is cut into one segment more than the
 edits allowed, so two lines within that distance share a segment, at a place that their lengths narrow down to a
-few offsets. Lines that share a segment are compared with the earliest of them first, which keeps the work linear
-where many lines share one; only lines that this does not settle are then compared with the others.
+few offsets. The lines that share a segment form a group. Small groups are compared pair by pair, and the members of
+larger ones with their earliest line. If that leaves members open, the shared segment is cut out of all lines of the
+group and the rest is partitioned again: what is left of two near-equal lines is near-equal, too. So a segment that
+thousands of otherwise different lines share falls apart into small groups.
 
 Lines come in the order of (doc_id, line number), and a line goes if any earlier line is within the distance.
 Short lines go only if they equal an earlier one, and blank lines stay.
@@ -28,18 +30,27 @@ from trackspark.session import work_dir
 SENTENCES = r"^\p{L}[^;{}()=]* [^;{}()=]* [^;{}()=]*[.!?]$"
 
 
+NO_END = 1 << 30
+#: Up to this many hashes (8 bytes each) are sent to every task.
+KEYS_TO_SEND = 1_000_000
+
+
 @dataclass(frozen=True)
 class LineParams:
     """``max_edits``: edits between lines that count as repeats; ``min_chars``: shorter lines repeat only equal ones.
 
     ``short_lines``: pattern of the shorter lines that may go at all. With ``SENTENCES``, code keeps its short lines.
     ``word_edits``: pairs of a number of words, rising, and the words that may differ from that length on.
+    ``small_group``: lines sharing a segment that are compared pair by pair; ``depth``: how often larger groups are
+    partitioned again before their open lines are compared pair by pair as well.
     """
 
     max_edits: int = 1
     min_chars: int = 30
     word_edits: tuple[tuple[int, int], ...] = ((20, 2), (75, 3), (100, 4))
     short_lines: str = "."
+    small_group: int = 8
+    depth: int = 3
 
 
 def word_code(line: Column, min_words: int) -> Column:
@@ -52,44 +63,70 @@ def word_code(line: Column, min_words: int) -> Column:
     return F.when(F.size(words) >= min_words, F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")).otherwise("")
 
 
-def segment_keys(line: Column, max_edits: int, least: int = 0, below: int | None = None) -> list[Column]:
-    """Keys of all segments by which a line can meet one within ``max_edits``; null where there is none.
+def _offsets(edits: int) -> list[tuple[int, int, int]]:
+    """Where a line can hold a segment of a line within ``edits`` that is no longer: (segment, longer by, shift).
 
-    The shorter line of a pair is cut into segments. For each possible length of it and each segment, the longer
-    line has the substrings where that segment can lie if the edits before and after it stay within the limit.
-    Only shorter lines with a length from ``least`` to under ``below`` count.
+    The edits before and after the segment move it by ``shift`` and must stay within the limit together.
     """
-    size, parts, keys = F.length(line), max_edits + 1, []
-    for longer in range(max_edits + 1):
-        other = size - longer  # the shorter line's length
-        fits = (other >= least) if below is None else (other >= least) & (other < below)
-        for i in range(parts):
-            start, stop = (F.floor(other * k / parts).cast("int") for k in (i, i + 1))
-            for shift in range(max(-i, longer - (max_edits - i)), min(i, longer + (max_edits - i)) + 1):
-                keys.append(F.when(fits, F.xxhash64(F.lit(i), other, F.substring(line, start + shift + 1, stop - start))))
-    return keys
-
-
-def _word_levels(params: LineParams) -> list[tuple[int, int | None, int]]:
-    """Least length, length of the next level, and words that may differ."""
-    ends = [least for least, _ in params.word_edits[1:]] + [None]
-    return [(least, below, edits) for (least, edits), below in zip(params.word_edits, ends)]
-
-
-def _keys(params: LineParams) -> Column:
-    keys = segment_keys(F.col("line"), params.max_edits)
-    for least, below, edits in _word_levels(params):
-        keys += segment_keys(F.col("code"), edits, least, below)
-    return F.array_compact(F.array_distinct(F.array(*keys)))
+    return [
+        (i, longer, shift)
+        for longer in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, longer - (edits - i)), min(i, longer + (edits - i)) + 1)
+    ]
+
+
+def _probes(edits: int, least: int = 0, below: int = NO_END, words: bool = False) -> list[Column]:
+    """One struct for each offset. Only shorter lines with ``least`` to under ``below`` units (words or characters) count."""
+    fixed = {"words": words, "least": least, "below": below, "edits": edits}
+    return [F.struct(*(F.lit(v).alias(k) for k, v in (fixed | {"i": i, "longer": longer, "shift": shift}).items())) for i, longer, shift in _offsets(edits)]
+
+
+def _line_probes(params: LineParams) -> Column:
+    """The probes of a line with ``n_words`` words. Each range of lengths has a constant array."""
+    least = min((x for x, _ in params.word_edits), default=NO_END)
+    # An edited character changes at most two words, so from some length on the words alone find all.
+    enough = all(edits >= 2 * params.max_edits for _, edits in params.word_edits)
+    levels = [(0, least + params.max_edits + 1 if enough else NO_END, _probes(params.max_edits))]
+    ends = [x for x, _ in params.word_edits[1:]] + [NO_END]
+    levels += [(start, min(end + edits, NO_END), _probes(edits, start, end, True)) for (start, edits), end in zip(params.word_edits, ends)]
+    ranges = F
+    for end in sorted({x for start, stop, _ in levels for x in (start, stop)} - {0}):
+        ranges = ranges.when(F.col("n_words") < end, F.array(*(x for start, stop, probes in levels if start < end <= stop for x in probes)))
+    return ranges
+
+
+def _segments(table: DataFrame, *keep: str) -> DataFrame:
+    """Per probe of a row's ``units``: the columns to keep, ``segment`` (a hash), and where it lies (at, size)."""
+    other = F.size("units") - F.col("probe.longer")
+    start, stop = (F.floor(other * (F.col("probe.i") + k) / (F.col("probe.edits") + 1)).cast("int") for k in (0, 1))
+    placed = table.where((other >= F.col("probe.least")) & (other < F.col("probe.below")))
+    placed = placed.select(*keep, "units", "probe", other.alias("other"), (start + F.col("probe.shift")).alias("at"), (stop - start).alias("size"))
+    placed = placed.where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.size("units")))
+    content = F.xxhash64("probe.words", "probe.edits", "probe.i", "other", F.slice("units", F.col("at") + 1, F.col("size")))
+    return placed.select(*keep, "units", "probe", "at", "size", content.alias("segment"))
+
+
+def _without_segment() -> Column:
+    return F.concat(F.slice("units", 1, F.col("at")), F.slice("units", F.col("at") + F.col("size") + 1, F.size("units")))
+
+
+def _line_segments(lines: DataFrame, params: LineParams) -> DataFrame:
+    """The segments by which each line of at least ``min_chars`` characters can meet another."""
+    cut = lines.where(F.length("line") >= params.min_chars).select("hash", "line", F.split("line", " ").alias("by_word"))
+    cut = cut.withColumn("n_words", F.size("by_word"))
+    probed = cut.select("hash", "line", "by_word", F.explode(_line_probes(params)).alias("probe"))
+    units = F.when(F.col("probe.words"), F.col("by_word")).otherwise(F.split("line", ""))
+    return _segments(probed.select("hash", "probe", units.alias("units")), "hash")
 
 
 def _is_near(params: LineParams) -> Column:
     """Whether the lines of a pair are within the distance. Each comparison computes a band only; -1 beyond it."""
-    near = F.levenshtein("one_line", "two_line", params.max_edits) >= 0
-    shorter = F.least(F.length("one_code"), F.length("two_code"))
-    for least, below, edits in _word_levels(params):
-        fits = (shorter >= least) if below is None else (shorter >= least) & (shorter < below)
-        near = near | (fits & (F.levenshtein("one_code", "two_code", edits) >= 0))
+    near = F.levenshtein("early_line", "late_line", params.max_edits) >= 0
+    shorter = F.least(F.length("early_code"), F.length("late_code"))
+    ends = [least for least, _ in params.word_edits[1:]] + [NO_END]
+    for (least, edits), below in zip(params.word_edits, ends):
+        near = near | ((shorter >= least) & (shorter < below) & (F.levenshtein("early_code", "late_code", edits) >= 0))
     return near
 
 
@@ -99,58 +136,78 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("hash", F.xxhash64("line"))
 
 
-def _near(pairs: DataFrame, distinct: DataFrame, params: LineParams, path: str) -> DataFrame:
-    """``pairs`` (one, two) in the order of the lines: early, late, and ``near``, if they are within the distance."""
-    spark = pairs.sparkSession
-    pairs.write.parquet(f"{path}-pairs")
-    pairs = broadcast_if_small(spark.read.parquet(f"{path}-pairs"))
-    for side in ("one", "two"):
-        lines = distinct.select(F.col("hash").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("first", "line", "code")))
-        pairs = lines.join(pairs, side) if side == "one" else pairs.join(lines, side)
-        pairs.write.parquet(f"{path}-{side}")
-        pairs = spark.read.parquet(f"{path}-{side}")
-        if side == "one":
-            pairs = broadcast_if_small(pairs, 20_000)
-    swapped = F.col("two_first") < F.col("one_first")
-    early, late = F.when(swapped, F.col("two")).otherwise(F.col("one")), F.when(swapped, F.col("one")).otherwise(F.col("two"))
-    return pairs.select(early.alias("early"), late.alias("late"), _is_near(params).alias("near"))
+def _near_lines(lines: DataFrame, params: LineParams, path: str) -> DataFrame:
+    """The hashes of lines that an earlier, different line is near to."""
+    spark = lines.sparkSession
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    segments = _line_segments(lines, params)
+    met = segments.groupBy("segment").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    met = broadcast_if_small(stored("met", met.select("segment")), KEYS_TO_SEND)
+    members = segments.join(met, "segment").select("segment", "hash", "probe.edits", "probe.longer", "probe.words", "at", "size").distinct()
+    members = stored("members-0", members)
+    wanted = broadcast_if_small(stored("wanted", members.select("hash").distinct()), KEYS_TO_SEND)
+    texts = lines.join(wanted, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "version", "pos")).alias("first"), F.first("line").alias("line"))
+    min_words = min((least for least, _ in params.word_edits), default=NO_END)
+    texts = stored("texts", texts.withColumn("code", word_code(F.col("line"), min_words)))
+    edits_allowed = sorted({params.max_edits, *(x for _, x in params.word_edits)})
+    near = None
+
+    for depth in range(params.depth + 1):
+        ranked = members.select("segment", "hash").distinct().join(texts.select("hash", "first"), "hash")
+        groups = stored(f"groups-{depth}", ranked.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("first", "hash")).alias("lead")).where("n > 1"))
+        open_ones = ranked if near is None else ranked.join(near, "hash", "left_anti")
+        late = open_ones.select("segment", F.col("hash").alias("late"), F.col("first").alias("late_first"))
+        led = late.join(groups.where(F.col("n") > params.small_group), "segment").where("late <> lead.hash").select(F.col("lead.hash").alias("early"), "late")
+        few = (groups if depth == params.depth else groups.where(F.col("n") <= params.small_group)).select("segment")
+        pairs = late.join(few, "segment").join(ranked, "segment").where("first < late_first").select(F.col("hash").alias("early"), "late")
+        found = stored(f"near-{depth}", _verified(led.union(pairs).distinct(), texts, params))
+        near = found if near is None else stored(f"near-so-far-{depth}", near.union(found).distinct())
+        if depth == params.depth:
+            break
+
+        # Larger groups with open members besides the earliest are partitioned again, without what they share.
+        torn = ranked.join(near, "hash", "left_anti").join(groups.where(F.col("n") > params.small_group), "segment").where("hash <> lead.hash")
+        torn = stored(f"torn-{depth}", torn.select("segment").distinct())
+        if torn.isEmpty():
+            break
+        rest = members.join(torn, "segment", "left_semi")
+        if depth == 0:
+            rest = rest.join(texts.select("hash", "line"), "hash").withColumn("units", F.when(F.col("words"), F.split("line", " ")).otherwise(F.split("line", "")))
+        rest = rest.select(F.col("segment").alias("within"), "hash", "edits", "longer", _without_segment().alias("units"))
+        again = F
+        for edits in edits_allowed:
+            again = again.when(F.col("edits") == edits, F.array(*_probes(edits)))
+        rest = rest.select("within", "hash", "longer", "units", F.explode(again).alias("probe")).where("probe.longer = longer")
+        parts = _segments(rest, "within", "hash").select(
+            F.xxhash64("within", "segment").alias("segment"), "hash", "probe.edits", "probe.longer", "at", "size", "units"
+        )
+        members = stored(f"members-{depth + 1}", parts.distinct())
+    return near
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, params: LineParams) -> DataFrame:
+    """The later lines (hash) of the pairs (early, late) that are within the distance."""
+    for side in ("early", "late"):
+        pairs = pairs.join(texts.select(F.col("hash").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("line", "code"))), side)
+    return pairs.where(_is_near(params)).select(F.col("late").alias("hash")).distinct()
 
 
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
     """Where lines repeat an earlier line: doc_id, version (hash of the text), pos (line number from 0)."""
     spark = docs.sparkSession
     path = work_dir(spark, "line-dedup")
-
-    def stored(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
     lines = _lines(docs)
+    near = _near_lines(lines, params, path).withColumn("near", F.lit(True))
     place = F.struct("doc_id", "version", "pos")
-    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
-    min_words = min((least for least, _ in params.word_edits), default=1 << 30)
-    distinct = stored("distinct", distinct.withColumn("code", word_code(F.col("line"), min_words)))
-
-    # Segments that exactly two lines share give a pair at once; the members of larger groups are gathered.
-    keys = distinct.where(F.length("line") >= params.min_chars).select("hash", F.explode(_keys(params)).alias("key"))
-    groups = stored("groups", keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("one"), F.max("hash").alias("two")).where("n > 1"))
-    crowded = broadcast_if_small(groups.where("n > 2").select("key"))
-    crowds = stored("crowds", keys.join(crowded, "key").join(broadcast_if_small(distinct.select("hash", "first")), "hash"))
-    lead = crowds.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("lead")).select("key", F.col("lead.hash").alias("one"))
-    led = crowds.join(lead, "key").where("hash <> one").select("one", F.col("hash").alias("two"))
-    tried = stored("tried", _near(groups.where("n = 2").select("one", "two").union(led).distinct(), distinct, params, f"{path}/tried"))
-    near = tried.where("near").select(F.col("late").alias("hash")).distinct()
-
-    # Lines that no leader has settled meet the other earlier lines of their groups.
-    unsettled = crowds.join(near, "hash", "left_anti").select("key", F.col("hash").alias("two"), F.col("first").alias("two_first"))
-    rest = unsettled.join(crowds, "key").where("first < two_first").select(F.col("hash").alias("one"), "two").distinct()
-    rest = rest.join(tried.select(F.col("early").alias("one"), F.col("late").alias("two")), ["one", "two"], "left_anti")
-    more = _near(rest, distinct, params, f"{path}/rest").where("near").select(F.col("late").alias("hash"))
-
-    gone = near.union(more).distinct().withColumn("near", F.lit(True))
-    equal = (F.col("n") > 1) & ((F.length("line") >= params.min_chars) | F.col("line").rlike(params.short_lines))
-    judged = stored("judged", distinct.select("hash", "first", equal.alias("equal")).join(gone, "hash", "left").where("near OR equal"))
-    spots = lines.select("hash", "doc_id", "version", "pos").join(broadcast_if_small(judged), "hash").where(F.col("near").isNotNull() | (place != F.col("first")))
+    may_go = (F.length("line") >= params.min_chars) | F.col("line").rlike(params.short_lines)
+    equal = lines.where(may_go).groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    equal.select("hash", "first").join(near, "hash", "full").write.parquet(f"{path}/judged")
+    judged = broadcast_if_small(spark.read.parquet(f"{path}/judged"))
+    spots = lines.select("hash", "doc_id", "version", "pos").join(judged, "hash").where(F.col("near").isNotNull() | (place != F.col("first")))
     return spots.select("doc_id", "version", "pos")
 
 
