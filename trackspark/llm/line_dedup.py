@@ -97,18 +97,19 @@ def _line_probes(params: LineParams) -> Column:
 
 
 def _segments(table: DataFrame, *keep: str) -> DataFrame:
-    """Per probe of a row's ``units``: the columns to keep, ``segment`` (a hash), and where it lies (at, size)."""
+    """Per probe of a row's ``units``: the columns to keep, ``segment`` (a hash), and what lies where in ``cut``."""
     other = F.size("units") - F.col("probe.longer")
     start, stop = (F.floor(other * (F.col("probe.i") + k) / (F.col("probe.edits") + 1)).cast("int") for k in (0, 1))
     placed = table.where((other >= F.col("probe.least")) & (other < F.col("probe.below")))
     placed = placed.select(*keep, "units", "probe", other.alias("other"), (start + F.col("probe.shift")).alias("at"), (stop - start).alias("size"))
     placed = placed.where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.size("units")))
     content = F.xxhash64("probe.words", "probe.edits", "probe.i", "other", F.slice("units", F.col("at") + 1, F.col("size")))
-    return placed.select(*keep, "units", "probe", "at", "size", content.alias("segment"))
+    return placed.select(*keep, content.alias("segment"), "probe.edits", "probe.longer", "probe.words", F.struct("at", "size").alias("cut"))
 
 
-def _without_segment() -> Column:
-    return F.concat(F.slice("units", 1, F.col("at")), F.slice("units", F.col("at") + F.col("size") + 1, F.size("units")))
+def _without_cuts(units: Column) -> Column:
+    """The units that are left when the segments in ``cuts`` are taken out one after the other."""
+    return F.aggregate("cuts", units, lambda rest, cut: F.concat(F.slice(rest, 1, cut["at"]), F.slice(rest, cut["at"] + cut["size"] + 1, F.size(rest))))
 
 
 def _line_segments(lines: DataFrame, params: LineParams) -> DataFrame:
@@ -136,6 +137,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("hash", F.xxhash64("line"))
 
 
+def _parted_again(members: DataFrame, texts: DataFrame, params: LineParams) -> DataFrame:
+    """The segments of what is left of each member's line, within the group that it belongs to."""
+    units = F.when(F.col("words"), F.split("line", " ")).otherwise(F.split("line", ""))
+    rest = members.join(texts.select("hash", "line"), "hash").select(
+        F.col("segment").alias("within"), "hash", "open", "cuts", F.col("edits").alias("allowed"), F.col("longer").alias("own"), F.col("words").alias("by_word"), _without_cuts(units).alias("units")
+    )
+    again = F
+    for edits in sorted({params.max_edits, *(x for _, x in params.word_edits)}):
+        again = again.when(F.col("allowed") == edits, F.array(*_probes(edits)))
+    parts = _segments(rest.select("*", F.explode(again).alias("probe")).where("probe.longer = own"), "within", "hash", "open", "cuts", "by_word")
+    cuts = F.concat("cuts", F.array("cut")).alias("cuts")
+    return parts.select(F.xxhash64("within", "segment").alias("segment"), "hash", "open", "edits", "longer", F.col("by_word").alias("words"), cuts)
+
+
 def _near_lines(lines: DataFrame, params: LineParams, path: str) -> DataFrame:
     """The hashes of lines that an earlier, different line is near to."""
     spark = lines.sparkSession
@@ -144,48 +159,38 @@ def _near_lines(lines: DataFrame, params: LineParams, path: str) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    segments = _line_segments(lines, params)
-    met = segments.groupBy("segment").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
-    met = broadcast_if_small(stored("met", met.select("segment")), KEYS_TO_SEND)
-    members = segments.join(met, "segment").select("segment", "hash", "probe.edits", "probe.longer", "probe.words", "at", "size").distinct()
-    members = stored("members-0", members)
-    wanted = broadcast_if_small(stored("wanted", members.select("hash").distinct()), KEYS_TO_SEND)
-    texts = lines.join(wanted, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "version", "pos")).alias("first"), F.first("line").alias("line"))
-    min_words = min((least for least, _ in params.word_edits), default=NO_END)
-    texts = stored("texts", texts.withColumn("code", word_code(F.col("line"), min_words)))
-    edits_allowed = sorted({params.max_edits, *(x for _, x in params.word_edits)})
-    near = None
-
+    segments = _line_segments(lines, params).withColumn("cuts", F.array("cut")).drop("cut").withColumn("open", F.lit(True))
+    texts = near = None
     for depth in range(params.depth + 1):
-        ranked = members.select("segment", "hash").distinct().join(texts.select("hash", "first"), "hash")
-        groups = stored(f"groups-{depth}", ranked.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("first", "hash")).alias("lead")).where("n > 1"))
-        open_ones = ranked if near is None else ranked.join(near, "hash", "left_anti")
-        late = open_ones.select("segment", F.col("hash").alias("late"), F.col("first").alias("late_first"))
-        led = late.join(groups.where(F.col("n") > params.small_group), "segment").where("late <> lead.hash").select(F.col("lead.hash").alias("early"), "late")
-        few = (groups if depth == params.depth else groups.where(F.col("n") <= params.small_group)).select("segment")
-        pairs = late.join(few, "segment").join(ranked, "segment").where("first < late_first").select(F.col("hash").alias("early"), "late")
-        found = stored(f"near-{depth}", _verified(led.union(pairs).distinct(), texts, params))
-        near = found if near is None else stored(f"near-so-far-{depth}", near.union(found).distinct())
-        if depth == params.depth:
-            break
-
-        # Larger groups with open members besides the earliest are partitioned again, without what they share.
-        torn = ranked.join(near, "hash", "left_anti").join(groups.where(F.col("n") > params.small_group), "segment").where("hash <> lead.hash")
-        torn = stored(f"torn-{depth}", torn.select("segment").distinct())
+        # Segments that different lines share, one of them open, and the lines that have them.
+        met = segments.groupBy("segment").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("open").alias("any")).where("low <> high AND any")
+        met = broadcast_if_small(stored(f"met-{depth}", met.select("segment")), KEYS_TO_SEND)
+        members = stored(f"members-{depth}", segments.join(met, "segment").distinct())
+        if texts is None:
+            wanted = broadcast_if_small(stored("wanted", members.select("hash").distinct()), KEYS_TO_SEND)
+            texts = lines.join(wanted, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "version", "pos")).alias("first"), F.first("line").alias("line"))
+            min_words = min((least for least, _ in params.word_edits), default=NO_END)
+            texts = stored("texts", texts.withColumn("code", word_code(F.col("line"), min_words)))
+
+        ranked = stored(f"ranked-{depth}", members.select("segment", "hash", "open").distinct().join(texts.select("hash", "first"), "hash"))
+        groups = ranked.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("first", "hash")).alias("lead"))
+        groups = stored(f"groups-{depth}", groups)
+        late = ranked.where("open").select("segment", F.col("hash").alias("late"), F.col("first").alias("late_first"))
+        large = F.col("n") > (params.small_group if depth < params.depth else NO_END)
+        led = late.join(groups.where(large), "segment").where("late <> lead.hash").select(F.col("lead.hash").alias("early"), "late")
+        pairs = late.join(groups.where(~large).select("segment"), "segment").join(ranked, "segment").where("first < late_first")
+        found = _verified(led.union(pairs.select(F.col("hash").alias("early"), "late")).distinct(), texts, params)
+        near = stored(f"near-{depth}", found if near is None else found.union(near).distinct())
+
+        # Larger groups with open members besides the earliest are parted again, up to the last open member.
+        still = ranked.where("open").join(near, "hash", "left_anti").join(groups.where(large), "segment").where("hash <> lead.hash")
+        torn = stored(f"torn-{depth}", still.groupBy("segment").agg(F.max("first").alias("last")))
         if torn.isEmpty():
             break
-        rest = members.join(torn, "segment", "left_semi")
-        if depth == 0:
-            rest = rest.join(texts.select("hash", "line"), "hash").withColumn("units", F.when(F.col("words"), F.split("line", " ")).otherwise(F.split("line", "")))
-        rest = rest.select(F.col("segment").alias("within"), "hash", "edits", "longer", _without_segment().alias("units"))
-        again = F
-        for edits in edits_allowed:
-            again = again.when(F.col("edits") == edits, F.array(*_probes(edits)))
-        rest = rest.select("within", "hash", "longer", "units", F.explode(again).alias("probe")).where("probe.longer = longer")
-        parts = _segments(rest, "within", "hash").select(
-            F.xxhash64("within", "segment").alias("segment"), "hash", "probe.edits", "probe.longer", "at", "size", "units"
-        )
-        members = stored(f"members-{depth + 1}", parts.distinct())
+        useful = ranked.join(torn, "segment").where("first <= last").select("segment", "hash")
+        settled = near.withColumn("settled", F.lit(True))
+        rest = members.drop("open").join(useful, ["segment", "hash"]).join(settled, "hash", "left").withColumn("open", F.col("settled").isNull())
+        segments = _parted_again(stored(f"rest-{depth}", rest.drop("settled")), texts, params)
     return near
 
 
