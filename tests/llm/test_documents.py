@@ -88,6 +88,28 @@ def test_near_duplicates(spark, docs, rows):
     assert shingle_join.near_duplicates(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("changes", [4, 9])
+def test_near_duplicates_in_a_crowd(spark, changes):
+    """Made-up near copies of one text, more than a shared part compares pair by pair, many at the edge of similarity."""
+    rng = random.Random(changes)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(130):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(changes)):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(146)} for _, t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    got = shingle_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["component_id"] for x in got} == dict(enumerate(root))
+
+
 def test_components_in_steps(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i % 9] + [(100, 3), (7, 7)], "a long, b long")
     one = sorted(map(tuple, components.connected_components(links).collect()))

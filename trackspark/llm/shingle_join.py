@@ -34,6 +34,8 @@ COUNTERS = 1 << 18
 SMALL = 48
 #: Parts held by more sets than this link their sets to one leader first.
 CROWD = 32
+#: How often a crowd's components are connected by their closest pairs before every pair is compared.
+CONNECTING_STEPS = 3
 FLUSH_KEYS = 500_000
 
 
@@ -244,20 +246,22 @@ def _plausible(sets: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFra
 CROSSING = "a long, b long"
 
 
-def _crossing(sets: DataFrame, crowds: DataFrame, params: JoinParams, block: int = 2_000) -> DataFrame:
+def _crossing(sets: DataFrame, crowds: DataFrame, params: JoinParams, every: bool, block: int = 2_000) -> DataFrame:
     """Plausible pairs (a, b) within the crowds (part, node, root) whose nodes have different roots.
 
     Sketches are compared inside the tasks, so only plausible pairs become rows. A crowd is dealt into blocks of
-    about ``block`` nodes, and each pair of blocks is a group of its own.
+    about ``block`` nodes, and each pair of blocks is a group of its own. Unless ``every`` pair is asked for, a group
+    gives the closest ones that connect whatever its plausible pairs connect: fewer pairs than it has nodes.
     """
     sketches = sets.select("node", "n_shingles", "sketch")
     blocks = crowds.groupBy("part").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = crowds.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = crowds.join(broadcast_if_small(blocks), "part").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "root").join(sketches, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         own, low, high, node, root, n = (table[x].to_numpy() for x in ("own", "low", "high", "node", "root", "n_shingles"))
+        root = root.copy()
         sketch = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["sketch"]]
         size = np.array([len(x) for x in sketch])
         found = []
@@ -269,7 +273,12 @@ def _crossing(sets: DataFrame, crowds: DataFrame, params: JoinParams, block: int
                 fits &= np.minimum(n[to], n[i]) * 100 >= params.percent * np.maximum(n[to], n[i])
                 at = np.flatnonzero(fits)
                 distance = np.bitwise_count(folded[at] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-                near = to[at[distance <= (n[to[at]] + n[i]) * (100 - params.percent) // (100 + params.percent)]]
+                close = distance <= (n[to[at]] + n[i]) * (100 - params.percent) // (100 + params.percent)
+                near = to[at[close]]
+                if not every:
+                    near = near[np.argsort(distance[close], kind="stable")]
+                    near = near[np.sort(np.unique(root[near], return_index=True)[1])]  # the closest node of each root
+                    root[np.isin(root, root[near])] = root[i]
                 found.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": pairs[0], "b": pairs[1]})
@@ -346,14 +355,23 @@ def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataF
         links = links.union(_verified(docs, sets, left, params, f"{path}/more-links"))
         roots = broadcast_if_small(connected_components(links))
 
-    # Crowds whose members are not all connected: compare members of different components.
-    crowds = met.where("part IS NOT NULL").select("part", F.col("a").alias("node")).join(roots, "node", "left")
-    crowds = crowds.select("part", "node", F.coalesce("root", "node").alias("root"))
-    torn = crowds.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("part")
-    torn = stored("torn", crowds.join(torn, "part", "left_semi"))
-    if not torn.isEmpty():
-        crossing = stored("crossing", _crossing(sets, torn, params))
-        roots = broadcast_if_small(connected_components(links.union(_verified(docs, sets, crossing, params, f"{path}/crossing-links"))))
+    # Crowds whose members are not all connected: compare members of different components. If all pairs that would
+    # connect them hold, nothing is left to find; if some fail, others are tried, and in the last step every one.
+    crowds = met.where("part IS NOT NULL").select("part", F.col("a").alias("node"))
+    for step in range(CONNECTING_STEPS + 1):
+        rooted = crowds.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
+        torn = rooted.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("part")
+        torn = stored(f"torn-{step}", rooted.join(torn, "part", "left_semi"))
+        if torn.isEmpty():
+            break
+        crossing = stored(f"crossing-{step}", _crossing(sets, torn, params, every=step == CONNECTING_STEPS))
+        found = _verified(docs, sets, crossing, params, f"{path}/crossing-links-{step}")
+        n_found = found.count()
+        if n_found:
+            links = links.union(found)
+            roots = broadcast_if_small(connected_components(links))
+        if n_found == crossing.count():
+            break
 
     rooted = nodes.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
