@@ -49,8 +49,8 @@ class LineParams:
     min_chars: int = 30
     word_edits: tuple[tuple[int, int], ...] = ((20, 2), (75, 3), (100, 4))
     short_lines: str = "."
-    small_group: int = 8
-    depth: int = 3
+    small_group: int = 32
+    depth: int = 2
 
 
 def word_code(line: Column, min_words: int) -> Column:
