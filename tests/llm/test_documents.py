@@ -217,7 +217,7 @@ def test_lines_that_share_a_half(spark):
     tails = ["".join(rng.choice("uvwxyz") for _ in range(40)) for _ in range(150)]
     lines = [head + x for x in tails] + [head + x[:9] + "-" + x[10:] for x in tails[100:]]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    for depth in (0, 2):
+    for depth in (0, 1, 3):
         out = line_dedup.drop_repeated_lines(docs, line_dedup.LineParams(depth=depth)).collect()
         assert {x["doc_id"] for x in out if x["n_removed"]} == set(range(150, 200))
 

@@ -50,7 +50,7 @@ class LineParams:
     word_edits: tuple[tuple[int, int], ...] = ((20, 2), (75, 3), (100, 4))
     short_lines: str = "."
     small_group: int = 32
-    depth: int = 2
+    depth: int = 1
 
 
 def word_code(line: Column, min_words: int) -> Column:
