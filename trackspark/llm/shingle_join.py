@@ -358,20 +358,22 @@ def near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataF
     # Crowds whose members are not all connected: compare members of different components. If all pairs that would
     # connect them hold, nothing is left to find; if some fail, others are tried, and in the last step every one.
     crowds = met.where("part IS NOT NULL").select("part", F.col("a").alias("node"))
+    every = False
     for step in range(CONNECTING_STEPS + 1):
         rooted = crowds.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
         torn = rooted.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("part")
         torn = stored(f"torn-{step}", rooted.join(torn, "part", "left_semi"))
         if torn.isEmpty():
             break
-        crossing = stored(f"crossing-{step}", _crossing(sets, torn, params, every=step == CONNECTING_STEPS))
+        crossing = stored(f"crossing-{step}", _crossing(sets, torn, params, every))
         found = _verified(docs, sets, crossing, params, f"{path}/crossing-links-{step}")
         n_found = found.count()
         if n_found:
             links = links.union(found)
             roots = broadcast_if_small(connected_components(links))
-        if n_found == crossing.count():
+        if every or n_found == crossing.count():
             break
+        every = not n_found or step + 1 == CONNECTING_STEPS
 
     rooted = nodes.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
