@@ -13,6 +13,7 @@ from tests.conftest import scale_dir
 from trackspark.plans import activities, gpx_jobs
 from trackspark.schemas import POINT_COLUMNS
 from trackspark.session import work_dir
+from trackspark.sources import csv_files
 
 
 def test_single_file_export_matches_points(spark):
@@ -76,3 +77,11 @@ def test_read_enriched_both_formats(spark):
     b = activities.read_enriched(spark, parquet_path)
     assert a.schema == b.schema or [f.name for f in a.schema] == [f.name for f in b.schema]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_part_files_stay_small(spark, tmp_path):
+    """One partition gives several part files, since each is read by one task; fields with line breaks stay whole."""
+    rows = spark.range(0, 25, 1, 1).selectExpr("id", "concat('a\n', id) AS text")
+    csv_files.write_csv_folder(rows, str(tmp_path / "rows"), part_rows=10)
+    assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 3
+    assert sorted(csv_files.read_csv_folder(spark, str(tmp_path / "rows"), rows.schema).collect()) == sorted(rows.collect())

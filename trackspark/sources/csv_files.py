@@ -46,9 +46,13 @@ READ_OPTIONS = {
 }
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as a folder of CSV part files, each with the header."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "true").csv(path)
+#: Rows of one CSV part file at most. Such a file is read by one task, however large the table is.
+PART_ROWS = 500_000
+
+
+def write_csv_folder(df: DataFrame, path: str, part_rows: int = PART_ROWS) -> None:
+    """Overwrite ``path`` with ``df`` as a folder of CSV part files of at most ``part_rows`` rows, each with the header."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "true").option("maxRecordsPerFile", part_rows).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
