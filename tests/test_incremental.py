@@ -1,8 +1,8 @@
-"""A small batch of new lines reads only the folders of the activities that it touches."""
+"""Small batches cost little: they read only what they touch, and their shuffles take few tasks."""
 
 from __future__ import annotations
 
-from trackspark.streaming import summary_store
+from trackspark.streaming import gpx_stream, summary_store
 
 
 def test_update_reads_touched_folders(spark, tmp_path):
@@ -14,3 +14,21 @@ def test_update_reads_touched_folders(spark, tmp_path):
     assert sorted(x["line_no"] for x in found.collect()) == [0, 0, 1, 1]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [part#" in plan or "part#" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+
+
+def test_batches_run_adaptively(spark, tmp_path, monkeypatch):
+    """One made-up recording; its points are stored by a plan that fits its shuffles to their size."""
+    point = "<trkpt lat='45' lon='5'><ele>1</ele></trkpt>"
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.gpx").write_text(f"<gpx><trk><trkseg>{point * 3}</trkseg></trk></gpx>")
+    write, adaptive = summary_store.write_parted, []
+
+    def watched(rows, path):
+        adaptive.append("AdaptiveSparkPlan" in rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(summary_store, "write_parted", watched)
+    paths = gpx_stream.StreamPaths(*(str(tmp_path / x) for x in ("points", "quarantine", "checkpoint")))
+    gpx_stream.start_gpx_ingest(spark, str(tmp_path / "landing"), paths).awaitTermination()
+    assert adaptive == [True]
+    assert gpx_stream.stored_points(spark, paths).count() == 3

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackspark.operators.ingest import measure_fixes
-from trackspark.plans.activities import write_read
 from trackspark.plans.gpx_jobs import summarise_ingested
 from trackspark.schemas import INGESTED_COLUMNS
 from trackspark.session import use_utc, work_dir
@@ -80,13 +79,16 @@ def _all_points(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(STORED).parquet(paths.points)
 
 
-def ingest_batch(listing: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
+def ingest_batch(spark: SparkSession, listing: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
     """Parse one batch of landed files into the point table and set aside unreadable ones.
 
-    The parsed documents are stored first, so each is parsed once. Returns the batch's stored points.
+    The parsed documents are stored first, so each is parsed once. Everything after that runs in the session ``spark``:
+    that of ``listing`` belongs to the stream, where Spark turns adaptive execution off, so that every shuffle of a few
+    files would take all its partitions. Returns the batch's stored points.
     """
-    folder = work_dir(listing.sparkSession, f"parsed-{batch_id}")
-    parsed = write_read(gpx.parse_documents(gpx.gpx_documents(listing)).drop("content", "text"), folder)
+    folder = work_dir(spark, f"parsed-{batch_id}")
+    gpx.parse_documents(gpx.gpx_documents(listing)).drop("content", "text").write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     _write_batch(gpx.quarantined(parsed), paths.quarantine, batch_id)
     return summary_store.write_parted(measure_fixes(gpx.flatten_fixes(parsed)), f"{paths.points}/{BATCH}={batch_id}")
 
@@ -95,7 +97,7 @@ def start_gpx_ingest(spark: SparkSession, landing_dir: str, paths: StreamPaths,
                      available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is in."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, paths)
+        ingest_batch(spark, batch, batch_id, paths)
 
     w = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(handle).option(
         "checkpointLocation", paths.checkpoint)
@@ -123,7 +125,7 @@ def start_summary_updates(spark: SparkSession, landing_dir: str, paths: StreamPa
                           available_now: bool = True) -> StreamingQuery:
     """Start the stream that ingests landed files and keeps the summary table current."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = ingest_batch(batch, batch_id, paths)
+        stored = ingest_batch(spark, batch, batch_id, paths)
         update_summary(spark, stored, batch_id, paths)
 
     w = landed_files(spark, landing_dir, files_per_batch).writeStream.foreachBatch(handle).option(
