@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import scale_dir
+from trackspark.operators import ordered
 from trackspark.plans import activities
 from trackspark.streaming import gpx_stream, summary_store
 
@@ -43,3 +46,11 @@ def test_enriched_points_are_written_when_read(spark):
     assert built.summary.count() > 0 and not os.path.exists(f"{built.folder.removeprefix('file:')}/enriched")
     assert built.enriched.count() == built.points.count()
     assert os.path.exists(f"{built.folder.removeprefix('file:')}/enriched")
+
+
+def test_small_sorts_write_few_files(spark, tmp_path):
+    rows = spark.range(12_000).select(F.col("id").alias("v"), F.xxhash64("id").alias("h"))
+    found, total = ordered.positioned(rows, [F.col("h")], str(tmp_path / "sorted"))
+    assert total == 12_000 and len(list((tmp_path / "sorted").glob("part-*"))) == 2
+    assert [x["h"] for x in found.orderBy(ordered.POSITION).collect()] == sorted(x["h"] for x in rows.collect())
+    assert [ordered.sort_partitions(n, 200) for n in (0, 10_000, 10_001, 3_000_000, 500_000_000)] == [1, 1, 2, 200, 250]

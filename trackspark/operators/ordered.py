@@ -24,19 +24,26 @@ WINDOW_CHUNK = "wc"
 HOME = "home"
 #: About this many rows make a partition of a large sort.
 SORT_ROWS = 2_000_000
+#: Fewer rows are not worth a partition of their own, as each one costs a task and a file.
+LEAST_SORT_ROWS = 10_000
+
+
+def sort_partitions(rows: int, usual: int) -> int:
+    """How many partitions sort ``rows`` rows, where ``usual`` is the session's number of shuffle partitions."""
+    return max(1, min(usual, -(-rows // LEAST_SORT_ROWS)), rows // SORT_ROWS)
 
 
 def positioned(df: DataFrame, order: list[Column], path: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Write ``df`` sorted by ``order`` (a total order) to ``path`` and add its position ``g``.
 
-    The sort is a range shuffle, so no key is confined to one partition. The number of partitions grows with the
-    rows, unless ``partitions`` is given. Each partition's
+    The sort is a range shuffle, so no key is confined to one partition. The number of partitions follows the
+    number of rows, unless ``partitions`` is given. Each partition's
     row count is collected (one small row per partition) to turn positions inside a
     partition into global positions. Writing the sorted rows cuts the lineage and fixes the
     partition boundaries for every later use.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // SORT_ROWS)
+    n = partitions or sort_partitions(df.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     pid = F.spark_partition_id()
     srt = (
         df.repartitionByRange(n, *order)

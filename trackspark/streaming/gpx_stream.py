@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackspark.operators.ingest import measure_fixes
-from trackspark.plans.gpx_jobs import summarise_ingested
+from trackspark.operators.enrich import enrich_points
+from trackspark.operators.ingest import EXPORT_ORDER, as_export_lines, measure_fixes
+from trackspark.operators.summary import summarize_activities
+from trackspark.plans.activities import write_read
 from trackspark.schemas import INGESTED_COLUMNS
 from trackspark.session import use_utc, work_dir
 from trackspark.sources import gpx
@@ -114,7 +116,8 @@ def update_summary(spark: SparkSession, batch_points: DataFrame, batch_id: int,
     so_far = _all_points(spark, paths).where(F.col(BATCH) <= batch_id)
     points = summary_store.rows_of(so_far, batch_points).select(INGESTED_COLUMNS)
     folder = work_dir(spark, f"stream-summary-{batch_id}")
-    _, fresh = summarise_ingested(points, folder)
+    enriched = enrich_points(as_export_lines(points), folder, tiebreak=EXPORT_ORDER)
+    fresh = write_read(summarize_activities(enriched), f"{folder}/summary")
     earlier = [v for v in summary_store.committed_versions(spark, paths.summary) if v <= batch_id]
     previous = summary_store.read_version(spark, paths.summary, earlier[-1] if earlier else None)
     summary_store.write_version(spark, paths.summary, batch_id + 1, previous, fresh, {"batch": batch_id},
