@@ -140,6 +140,15 @@ def test_habitual_routes(spark, tmp_path):
     assert len({x[1] for x in want}) > 2
 
 
+def test_groups_are_paired_before_their_members(spark):
+    """In one cell a large group meets two others. Its own members are never held against each other."""
+    rows = [("x", i, 10, 0) for i in range(30_000)] + [("x", 40_000, 20, 40_000), ("x", 40_001, 45, 40_000), ("x", 50_000, 21, 50_000), ("y", 1, 10, 0)]
+    known = spark.createDataFrame(rows, "cell string, id long, size int, group long")
+    pairs = outings._between_groups(known)
+    assert pairs.count() == 30_001
+    assert {tuple(x) for x in pairs.where("a >= 29998").collect()} == {(29_998, 40_000), (29_999, 40_000), (40_000, 50_000)}
+
+
 @pytest.mark.parametrize("crowd", [2, 1000])
 def test_encounters(spark, tmp_path, crowd):
     rng = random.Random(5)
