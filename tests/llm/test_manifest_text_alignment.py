@@ -97,6 +97,21 @@ def test_repeated_runs(spark):
         assert got[i] == " ".join(x for k, x in enumerate(own) if k not in gone)
 
 
+def test_boilerplate_inside_articles(spark):
+    """A block that most articles of a host have goes; a passage that a few share stays, and so do copies."""
+    rng = random.Random(6)
+    notice = "This made up magazine lives from its readers and their kind letters"
+    quote = "Two of these made up articles quote the very same long sentence here"
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(9)]
+    blocks = [[x, *([notice] if i != 4 else []), *([quote] if i < 2 else []), "The end"] for i, x in enumerate(own[:7])]
+    pages = [(i, f"http://a.example/{i}", x) for i, x in enumerate(blocks)]
+    pages += [(10 + i, "http://b.example/", [own[7], own[8], f"Copy {i}"]) for i in range(5)] + [(20 + i, "http://c.example/", blocks[i]) for i in range(2)]
+    html = [(i, url, f"<nav>Menu</nav><article>{''.join(f'<p>{x}</p>' for x in own)}</article>") for i, url, own in pages]
+    got = {x["page_id"]: x for x in main_text.extract_main_text(spark.createDataFrame(html, "page_id long, url string, html string")).collect()}
+    assert {i: x["text"] for i, x in got.items()} == {i: "\n".join(x for x in own if i > 6 or x != notice) for i, _, own in pages}
+    assert [got[i]["n_repeated"] for i in (0, 4, 10, 20)] == [12, 0, 0, 0]
+
+
 @pytest.fixture(scope="module")
 def vocabularies():
     return [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]

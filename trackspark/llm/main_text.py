@@ -1,9 +1,12 @@
 """The main text of web pages, without the boilerplate that a host repeats from page to page.
 
-Mark-up settles clear cases: an ``article`` is main text, and a menu or an advert inside it is not. For all other text,
-the pages of a host tell. Their words form one stream, page after page. Its suffixes are sorted by host and by a hash
-of their first ``run`` words, so suffixes that share so many words are neighbours, as in a suffix array. Where
-neighbours come from different pages, that run of words is boilerplate. Longer repeats show as consecutive suffixes.
+Mark-up settles clear cases: a menu or an advert is no main text. For all other text, the pages of a host tell. Their
+words form one stream, page after page. Its suffixes are sorted by host and by a hash of their first ``run`` words, so
+suffixes that share so many words are neighbours, as in a suffix array. Where neighbours come from different pages,
+that run of words is boilerplate. Longer repeats show as consecutive suffixes.
+
+Articles quote each other and share passages, so inside an ``article`` a repeat alone proves nothing. There the suffixes
+that begin a block are sorted by the whole block, and a block is boilerplate if most articles of the host have it.
 """
 
 from __future__ import annotations
@@ -136,7 +139,8 @@ class PageReader(HTMLParser):
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], list[list[tuple[str, int]] | None], list[str]]]:
     """Per batch: its rows, each page's article, its other main text as (block, first word) if it has none, and its stream.
 
-    The stream holds the words of all text outside the article, menus and adverts included.
+    The stream holds the words of all text outside the article, menus and adverts included. Line breaks part an
+    article's blocks.
     """
     reader = PageReader()
     for batch in batches:
@@ -159,12 +163,39 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         yield batch, articles, blocks, streams
 
 
+def _hashes(texts: list[str]) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    return np.concatenate([np.zeros(0, np.uint64), *(x.hashes(x.edges[:-1], x.edges[1:]) for x in pieces(pa.array(texts, pa.string())))])
+
+
+def _long_blocks(article: str, run: int) -> list[str]:
+    """The different blocks of an article that have at least ``run`` words."""
+    return [x for x in dict.fromkeys(article.split("\n")) if x.count(" ") + 1 >= run]
+
+
 def _suffixes(run: int):
-    """Per suffix of each page's stream: page, stream (hashes), at (its first word) and key, a hash of host and first words."""
+    """Per suffix of each page's stream: page, host, stream (hashes), at (its first word) and key, a hash of host and first words.
+
+    Long blocks of an article follow with ``article`` set: stream is the whole article, at the block's number, and key a
+    hash of host and block. An article has a row without a key, too.
+    """
+
+    def blocks(articles: list[str], pages: np.ndarray, hosts: np.ndarray) -> pa.RecordBatch:
+        there = [i for i, x in enumerate(articles) if x]
+        own = [_long_blocks(articles[i], run) for i in there]
+        owner = np.repeat(np.array(there, np.int64), [len(x) + 1 for x in own])
+        hashes = _hashes([x for i, found in zip(there, own) for x in (articles[i], *found)])
+        first = np.cumsum([0, *(len(x) + 1 for x in own)])[:-1].astype(np.int64)
+        size = np.diff(np.append(first, len(owner)))
+        at = np.arange(len(owner)) - np.repeat(first, size) - 1
+        keys = mix(hashes + mix(hosts[owner].view(np.uint64))).view(np.int64)
+        columns = {"page": pages[owner], "host": hosts[owner], "stream": np.repeat(hashes[first], size).view(np.int64), "at": at.astype(np.int32)}
+        return pa.RecordBatch.from_pydict(columns | {"key": pa.array(keys, mask=at < 0), "article": np.ones(len(owner), bool)})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, _, streams in _read_pages(batches):
+        for batch, articles, _, streams in _read_pages(batches):
             pages, hosts = (batch[x].to_numpy() for x in ("page", "host"))
+            yield blocks(articles, pages, hosts)
             for texts in pieces(pa.array(streams, pa.string())):
                 words = texts.words
                 edges = texts.edges_in(words[0])
@@ -172,13 +203,14 @@ def _suffixes(run: int):
                 row = np.searchsorted(edges, first, "right") - 1
                 streams_hash = texts.hashes(texts.edges[:-1], texts.edges[1:]).view(np.int64)
                 keys = mix(keys + hosts.view(np.uint64)[texts.first + row]).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"page": pages[texts.first + row], "stream": streams_hash[row], "at": (first - edges[row]).astype(np.int32), "key": keys})
+                columns = {"page": pages[texts.first + row], "host": hosts[texts.first + row], "stream": streams_hash[row], "at": (first - edges[row]).astype(np.int32)}
+                yield pa.RecordBatch.from_pydict(columns | {"key": keys, "article": np.zeros(len(keys), bool)})
 
     return find
 
 
 def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Remove the words that repeated runs cover, and count them."""
+    """Remove the words that repeated runs cover and the common blocks of articles, and count their words."""
     for batch in batches:
         texts, repeated = batch["text"].to_pylist(), []
         for i, (starts, blocks, firsts) in enumerate(zip(*(batch[x].to_pylist() for x in ("runs", "blocks", "firsts")))):
@@ -187,28 +219,49 @@ def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch
             if blocks is not None:
                 left = (" ".join(w for k, w in enumerate(text.split(" "), first) if k not in covered) for text, first in zip(blocks, firsts))
                 texts[i] = "\n".join(filter(None, left))
+        for i, common in enumerate(batch["common"].to_pylist()):
+            if common:
+                long = _long_blocks(texts[i], run)
+                gone = {long[k] for k in common}
+                left = [x for x in texts[i].split("\n") if x not in gone]
+                n_words, n_left = len(texts[i].split()), sum(len(x.split()) for x in left)
+                if 2 * n_left >= n_words:  # otherwise the host holds copies of this article
+                    texts[i] = "\n".join(left)
+                    repeated[i] += n_words - n_left
         yield pa.RecordBatch.from_pydict({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()), "n_repeated": pa.array(repeated, pa.int64())})
 
 
+def _common_blocks(repeated: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The keys of article blocks that most articles of a host have, three at least. Equal articles count as one."""
+    articles = suffixes.where("article AND key IS NULL").select("host", "stream").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    having = repeated.where("article").select("host", "key", "stream").distinct().groupBy("host", "key").agg(F.count("*").alias("n"))
+    return having.where("n >= 3").join(articles, "host").where("2 * n > articles").select("key")
+
+
 def extract_main_text(pages: DataFrame, run: int = 8) -> DataFrame:
     """The main text of each page of ``pages`` (page_id, url, html): page_id, url, text, n_chars and n_repeated.
 
-    A page with an ``article`` keeps its text, whatever other pages hold, so copied articles stay whole. Any other page
+    A page with an ``article`` keeps its text, less the blocks of ``run`` or more words that over half of the host's
+    articles have, three at least. If they make up most of an article, it is a copy and stays whole. Any other page
     keeps what no mark-up excludes, less all runs of ``run`` or more words that a different page of its host has, too.
-    Pages whose text outside articles is equal count as one. White space in a block becomes one space; a line break joins
-    blocks. ``n_repeated`` counts the words outside the article that repeat on the host. A page without html has the text
+    Pages whose text outside articles is equal count as one, and so do equal articles. White space in a block becomes one
+    space; a line break joins blocks. ``n_repeated`` counts the words outside the article that repeat on the host, and
+    those of the article's blocks that were taken out. A page without html has the text
     ''. Pages without a url form one host. Repeated rows stay, each with the same result.
     """
     spark, id_type = pages.sparkSession, pages.schema["page_id"].dataType.simpleString()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     rows = small_batches(pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"), F.xxhash64(host).alias("host")))
     path = work_dir(spark, "main-text")
-    rows.select("page", "host", "html").mapInArrow(_suffixes(run), "page long, stream long, at int, key long").write.parquet(f"{path}/suffixes")
+    rows.select("page", "host", "html").mapInArrow(_suffixes(run), "page long, host long, stream long, at int, key long, article boolean").write.parquet(f"{path}/suffixes")
     suffixes = spark.read.parquet(f"{path}/suffixes")
-    neighbours = suffixes.groupBy("key").agg(F.min("stream").alias("one"), F.max("stream").alias("other"))
+    neighbours = suffixes.where("key IS NOT NULL").groupBy("key").agg(F.min("stream").alias("one"), F.max("stream").alias("other"))
     neighbours.where("one <> other").select("key").write.parquet(f"{path}/repeated")
     repeated = suffixes.join(broadcast_if_small(spark.read.parquet(f"{path}/repeated")), "key", "left_semi")
-    runs = repeated.groupBy("page").agg(F.collect_set("at").alias("runs"))
+    _common_blocks(repeated, suffixes).write.parquet(f"{path}/common")
+    common = broadcast_if_small(spark.read.parquet(f"{path}/common"))
+    found = repeated.where("NOT article").union(repeated.where("article").join(common, "key", "left_semi"))
+    runs = found.groupBy("page").agg(*(F.collect_set(F.when(F.col("article") == article, F.col("at"))).alias(name) for name, article in (("runs", False), ("common", True))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, articles, blocks, _ in _read_pages(batches):
