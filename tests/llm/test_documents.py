@@ -222,6 +222,24 @@ def test_lines_that_share_a_half(spark):
         assert {x["doc_id"] for x in out if x["n_removed"]} == set(range(150, 200))
 
 
+def test_few_pairs_of_lines_with_a_common_passage(spark, monkeypatch):
+    """Made-up lines that share a passage and little else are not compared pair by pair."""
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(20))
+    lines = [" ".join([passage, *(f"w{rng.randrange(10**6)}" for _ in range(20))]) for _ in range(120)]
+    lines += [x.replace("p3", "other") for x in lines[100:]]
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, texts, params):
+        compared.append(pairs.count())
+        return verified(pairs, texts, params)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), line_dedup.LineParams(depth=0)).collect()
+    assert {x["doc_id"] for x in out if x["n_removed"]} == set(range(120, 140))
+    assert sum(compared) < 2 * len(lines)
+
+
 def test_packing(spark, docs, rows):
     from tokenizers import Tokenizer
 

@@ -10,6 +10,9 @@ larger ones with their earliest line. If that leaves members open, the shared se
 group and the rest is partitioned again: what is left of two near-equal lines is near-equal, too. So a segment that
 thousands of otherwise different lines share falls apart into small groups.
 
+Lines of a group become a pair only if their parity sketches allow for it. A sketch has 64 bits, and each word of the
+line flips one. An edit changes few words, so sketches that differ in more bits belong to lines that are further apart.
+
 Lines come in the order of (doc_id, line number), and a line goes if any earlier line is within the distance.
 Short lines go only if they equal an earlier one, and blank lines stay.
 Only DataFrame functions are used.
@@ -63,6 +66,12 @@ def word_code(line: Column, min_words: int) -> Column:
     return F.when(F.size(words) >= min_words, F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")).otherwise("")
 
 
+def word_parity(line: Column) -> Column:
+    """A sketch of 64 bits: each word flips one. Words with equal characters in ``word_code`` flip the same."""
+    bit = lambda x: F.pmod(F.pmod(F.xxhash64(x), F.lit(50_000)), F.lit(64)).cast("int")
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit(x))))
+
+
 def _offsets(edits: int) -> list[tuple[int, int, int]]:
     """Where a line can hold a segment of a line within ``edits`` that is no longer: (segment, longer by, shift).
 
@@ -84,7 +93,7 @@ def _probes(edits: int, least: int = 0, below: int = NO_END, words: bool = False
 
 def _line_probes(params: LineParams) -> Column:
     """The probes of a line with ``n_words`` words. Each range of lengths has a constant array."""
-    least = min((x for x, _ in params.word_edits), default=NO_END)
+    least = _least_words(params)
     # An edited character changes at most two words, so from some length on the words alone find all.
     enough = all(edits >= 2 * params.max_edits for _, edits in params.word_edits)
     levels = [(0, least + params.max_edits + 1 if enough else NO_END, _probes(params.max_edits))]
@@ -97,28 +106,47 @@ def _line_probes(params: LineParams) -> Column:
 
 
 def _segments(table: DataFrame, *keep: str) -> DataFrame:
-    """Per probe of a row's ``units``: the columns to keep, ``segment`` (a hash), and what lies where in ``cut``."""
-    other = F.size("units") - F.col("probe.longer")
+    """Per probe of a row's ``units`` (a string of ``n_units`` characters, one for each word or character): the columns to keep, ``segment`` (a hash), and what lies where in ``cut``."""
+    other = F.col("n_units") - F.col("probe.longer")
     start, stop = (F.floor(other * (F.col("probe.i") + k) / (F.col("probe.edits") + 1)).cast("int") for k in (0, 1))
     placed = table.where((other >= F.col("probe.least")) & (other < F.col("probe.below")))
-    placed = placed.select(*keep, "units", "probe", other.alias("other"), (start + F.col("probe.shift")).alias("at"), (stop - start).alias("size"))
-    placed = placed.where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.size("units")))
-    content = F.xxhash64("probe.words", "probe.edits", "probe.i", "other", F.slice("units", F.col("at") + 1, F.col("size")))
+    placed = placed.select(*keep, "units", "n_units", "probe", other.alias("other"), (start + F.col("probe.shift")).alias("at"), (stop - start).alias("size"))
+    placed = placed.where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.col("n_units")))
+    content = F.xxhash64("probe.words", "probe.edits", "probe.i", "other", F.col("units").substr(F.col("at") + 1, F.col("size")))
     return placed.select(*keep, content.alias("segment"), "probe.edits", "probe.longer", "probe.words", F.struct("at", "size").alias("cut"))
 
 
 def _without_cuts(units: Column) -> Column:
     """The units that are left when the segments in ``cuts`` are taken out one after the other."""
-    return F.aggregate("cuts", units, lambda rest, cut: F.concat(F.slice(rest, 1, cut["at"]), F.slice(rest, cut["at"] + cut["size"] + 1, F.size(rest))))
+    return F.aggregate("cuts", units, lambda rest, cut: F.concat(rest.substr(F.lit(1), cut["at"]), rest.substr(cut["at"] + cut["size"] + 1, F.length(rest))))
+
+
+def _least_words(params: LineParams) -> int:
+    """From how many words on whole words may differ."""
+    return min((least for least, _ in params.word_edits), default=NO_END)
+
+
+def _n_words(line: str) -> Column:
+    return F.length(line) - F.length(F.replace(F.col(line), F.lit(" "), F.lit(""))) + 1
 
 
 def _line_segments(lines: DataFrame, params: LineParams) -> DataFrame:
     """The segments by which each line of at least ``min_chars`` characters can meet another."""
-    cut = lines.where(F.length("line") >= params.min_chars).select("hash", "line", F.split("line", " ").alias("by_word"))
-    cut = cut.withColumn("n_words", F.size("by_word"))
-    probed = cut.select("hash", "line", "by_word", F.explode(_line_probes(params)).alias("probe"))
-    units = F.when(F.col("probe.words"), F.col("by_word")).otherwise(F.split("line", ""))
-    return _segments(probed.select("hash", "probe", units.alias("units")), "hash")
+    cut = lines.where(F.length("line") >= params.min_chars)
+    cut = cut.select("hash", "line", F.length("line").alias("n_chars"), word_code(F.col("line"), _least_words(params)).alias("code"), _n_words("line").alias("n_words"))
+    probed = cut.select("*", F.explode(_line_probes(params)).alias("probe"))
+    units, n_units = (F.when(F.col("probe.words"), F.col(x)).otherwise(F.col(y)) for x, y in (("code", "line"), ("n_words", "n_chars")))
+    return _segments(probed.select("hash", "probe", units.alias("units"), n_units.alias("n_units")), "hash")
+
+
+def _may_be_near(early: str, late: str, params: LineParams) -> Column:
+    """Whether the sketches of two lines, structs with ``bits`` and ``n_words``, allow that they are within the distance."""
+    differ = F.bit_count(F.col(f"{early}.bits").bitwiseXOR(F.col(f"{late}.bits")))
+    shorter = F.least(F.col(f"{early}.n_words"), F.col(f"{late}.n_words"))
+    most = F.lit(0)
+    for least, edits in params.word_edits:  # another word flips two bits
+        most = F.when(shorter >= least, 2 * edits).otherwise(most)
+    return differ <= F.greatest(most, F.lit(3 * params.max_edits))  # a space within a word makes two new ones of it
 
 
 def _is_near(params: LineParams) -> Column:
@@ -139,10 +167,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _parted_again(members: DataFrame, texts: DataFrame, params: LineParams) -> DataFrame:
     """The segments of what is left of each member's line, within the group that it belongs to."""
-    units = F.when(F.col("words"), F.split("line", " ")).otherwise(F.split("line", ""))
-    rest = members.join(texts.select("hash", "line"), "hash").select(
+    units = F.when(F.col("words"), F.col("code")).otherwise(F.col("line"))
+    rest = members.join(texts.select("hash", "line", "code"), "hash").select(
         F.col("segment").alias("within"), "hash", "open", "cuts", F.col("edits").alias("allowed"), F.col("longer").alias("own"), F.col("words").alias("by_word"), _without_cuts(units).alias("units")
-    )
+    ).withColumn("n_units", F.length("units"))
     again = F
     for edits in sorted({params.max_edits, *(x for _, x in params.word_edits)}):
         again = again.when(F.col("allowed") == edits, F.array(*_probes(edits)))
@@ -169,16 +197,17 @@ def _near_lines(lines: DataFrame, params: LineParams, path: str) -> DataFrame:
         if texts is None:
             wanted = broadcast_if_small(stored("wanted", members.select("hash").distinct()), KEYS_TO_SEND)
             texts = lines.join(wanted, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "version", "pos")).alias("first"), F.first("line").alias("line"))
-            min_words = min((least for least, _ in params.word_edits), default=NO_END)
-            texts = stored("texts", texts.withColumn("code", word_code(F.col("line"), min_words)))
+            sketch = F.struct(word_parity(F.col("line")).alias("bits"), _n_words("line").alias("n_words"))
+            texts = stored("texts", texts.withColumns({"code": word_code(F.col("line"), _least_words(params)), "sketch": sketch}))
 
-        ranked = stored(f"ranked-{depth}", members.select("segment", "hash", "open").distinct().join(texts.select("hash", "first"), "hash"))
-        groups = ranked.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("first", "hash")).alias("lead"))
+        ranked = stored(f"ranked-{depth}", members.select("segment", "hash", "open").distinct().join(texts.select("hash", "first", "sketch"), "hash"))
+        groups = ranked.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("first", "hash", "sketch")).alias("lead"))
         groups = stored(f"groups-{depth}", groups)
-        late = ranked.where("open").select("segment", F.col("hash").alias("late"), F.col("first").alias("late_first"))
+        late = ranked.where("open").select("segment", F.col("hash").alias("late"), F.col("first").alias("late_first"), F.col("sketch").alias("late_sketch"))
         large = F.col("n") > (params.small_group if depth < params.depth else NO_END)
-        led = late.join(groups.where(large), "segment").where("late <> lead.hash").select(F.col("lead.hash").alias("early"), "late")
-        pairs = late.join(groups.where(~large).select("segment"), "segment").join(ranked, "segment").where("first < late_first")
+        led = late.join(groups.where(large), "segment").where("late <> lead.hash").where(_may_be_near("lead.sketch", "late_sketch", params)).select(F.col("lead.hash").alias("early"), "late")
+        pairs = late.join(groups.where(~large).select("segment"), "segment").join(ranked, "segment")
+        pairs = pairs.where("first < late_first").where(_may_be_near("sketch", "late_sketch", params))
         found = _verified(led.union(pairs.select(F.col("hash").alias("early"), "late")).distinct(), texts, params)
         near = stored(f"near-{depth}", found if near is None else found.union(near).distinct())
 
